@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import grocery
+from countyscope.plans import grocery, indicators
+from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import COUNTY_VALUES, read_table
+from countyscope.sources.workspace import new_run_dir
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +66,90 @@ def incomplete_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_county_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten places with the largest rise in grocery stores per 1000 people."""
     return grocery.top_county_changes(_values(spark, data_dir))
+
+
+# --- rollups of the indicator table -------------------------------------------------
+
+
+def state_indicator_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PCT_LACCESS_POP15 per state code as stored, sorted: the table behind the state map."""
+    return indicators.state_indicator_mean(_values(spark, data_dir))
+
+
+def state_indicator_mean_trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PCT_LACCESS_POP15 per state with padded codes merged."""
+    return indicators.state_indicator_mean_trimmed(_values(spark, data_dir))
+
+
+def export_state_indicator_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write per-state PCT_LACCESS_POP15 means as state<TAB>avg files; return what the files hold."""
+    out = new_run_dir(spark, "export_state_indicator_means")
+    indicators.export_state_indicator_means(_values(spark, data_dir), out)
+    return read_key_value(spark, out, "state", "avg").orderBy("state")
+
+
+def state_indicator_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GROCPTH11 summed over the counties of the state with the most rows."""
+    values = _values(spark, data_dir)
+    return indicators.state_indicator_total(values, indicators.busiest_state(values), "GROCPTH11")
+
+
+def state_variable_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GROCPTH11 row count of the state with the most rows."""
+    values = _values(spark, data_dir)
+    return indicators.state_variable_row_count(values, indicators.busiest_state(values), "GROCPTH11")
+
+
+def distinct_counties_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct county names per state and code."""
+    return indicators.distinct_counties_by_state(_values(spark, data_dir))
+
+
+def sum_per_distinct_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum over distinct county names per state and code, float32."""
+    return indicators.sum_per_distinct_county(_values(spark, data_dir))
+
+
+def sum_count_by_state_variable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and count of numeric values per state and code."""
+    return indicators.sum_count_by_state_variable(_values(spark, data_dir))
+
+
+def state_variable_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of every code per state."""
+    return indicators.state_variable_means(_values(spark, data_dir))
+
+
+def state_variable_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State means of the grocery and low-access codes side by side."""
+    return indicators.state_variable_pivot(_values(spark, data_dir))
+
+
+def county_wide_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per place, the grocery and low-access values side by side."""
+    return indicators.county_wide_pivot(_values(spark, data_dir))
+
+
+def approx_distinct_counties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct county names per state, within a few percent."""
+    return indicators.approx_distinct_counties(_values(spark, data_dir))
+
+
+def variable_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per code: row, blank, numeric and unparsable counts, and mean and range."""
+    return indicators.variable_summary(_values(spark, data_dir))
+
+
+def duplicate_county_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places reported more than once for the same code."""
+    return indicators.duplicate_county_records(_values(spark, data_dir))
+
+
+def state_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw state spellings, their trimmed forms and row counts."""
+    return indicators.state_key_variants(_values(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first twenty rows under a fixed total order."""
+    return indicators.preview_rows(_values(spark, data_dir))

@@ -59,3 +59,18 @@ def write_delimited(df: DataFrame, path: str, columns: list, sep: str = "\t") ->
     """
     parts = [F.coalesce(as_col(c).cast("string"), F.lit("")) for c in columns]
     df.select(F.concat_ws(sep, *parts).alias("value")).write.mode("errorifexists").text(path)
+
+
+def read_key_value(spark: SparkSession, path: str, key: str = "key", value: str = "value", value_type: str = "double",
+                   sep: str = "\t") -> DataFrame:
+    """Read back ``key<sep>value`` files written by :func:`write_delimited`.
+
+    The line splits at its *last* separator, so a key may itself hold the
+    separator (a state code padded with a tab keeps it).
+    """
+    pattern = r"^(.*)" + sep + "([^" + sep + "]*)$"
+    lines = spark.read.text(path)
+    return lines.select(
+        F.regexp_extract("value", pattern, 1).alias(key),
+        F.regexp_extract("value", pattern, 2).try_cast(value_type).alias(value),
+    )
