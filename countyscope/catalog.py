@@ -10,9 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import grocery, indicators
+from countyscope.plans import grocery, indicators, ingest, lines_job, population
 from countyscope.sources.files import read_key_value
-from countyscope.sources.tables import COUNTY_VALUES, read_table
+from countyscope.sources.tables import (
+    COUNTY_VALUE_LINES,
+    COUNTY_VALUES,
+    RESULT_LINES,
+    SUPPLEMENT_LINES,
+    SUPPLEMENT_VALUES,
+    read_table,
+)
 from countyscope.sources.workspace import new_run_dir
 
 
@@ -153,3 +160,109 @@ def state_key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first twenty rows under a fixed total order."""
     return indicators.preview_rows(_values(spark, data_dir))
+
+
+# --- population ---------------------------------------------------------------------
+
+
+def state_population_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2010 census population per state from the parsed supplemental table."""
+    return population.state_population_table(read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
+def state_code_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of every whole-number supplemental code per state."""
+    return population.state_code_population_totals(read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
+def state_population_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population per state from raw supplemental lines, written as State<TAB>population files."""
+    out = new_run_dir(spark, "state_population_job")
+    population.state_population_job(read_table(spark, data_dir, SUPPLEMENT_LINES), out)
+    return read_key_value(spark, out, "State", "population", "bigint").orderBy("State")
+
+
+def rejected_population_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Supplemental lines the population job skips, with the reason."""
+    return population.rejected_population_lines(read_table(spark, data_dir, SUPPLEMENT_LINES))
+
+
+# --- the three-stage grocery job and its result files -------------------------------------
+
+
+def grocery_means_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 1: grocery means per State:code from raw lines, written as key<TAB>mean files."""
+    out = new_run_dir(spark, "grocery_means_from_lines")
+    lines_job.write_grocery_means(read_table(spark, data_dir, COUNTY_VALUE_LINES), out)
+    return read_key_value(spark, out, "key", "mean")
+
+
+def rejected_county_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw indicator lines the three-stage job skips, with the reason."""
+    return lines_job.rejected_county_lines(read_table(spark, data_dir, COUNTY_VALUE_LINES))
+
+
+def top_change_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three stages on raw lines; the final State, 2011, 2016, change rows ordered by state."""
+    out = new_run_dir(spark, "top_change_from_lines")
+    paths = lines_job.run_three_stage_job(spark, read_table(spark, data_dir, COUNTY_VALUE_LINES), out)
+    return lines_job.read_comparison(spark, paths["compare"])
+
+
+def _result_lines(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    return lines_job.result_files(read_table(spark, data_dir, RESULT_LINES), folder)
+
+
+def top_change_from_means_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 2 on saved means files: the top three State<TAB>change rows, written and returned."""
+    out = new_run_dir(spark, "top_change_from_means_file")
+    means = _result_lines(spark, data_dir, "means")
+    lines_job.write_top_changes(means, out)
+    return read_key_value(spark, out, "State", "change").orderBy("change", "State")
+
+
+def compare_from_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage 3 on saved means and top files: State, 2011, 2016, change rows, written and returned."""
+    out = new_run_dir(spark, "compare_from_result_files")
+    means = _result_lines(spark, data_dir, "means")
+    top = _result_lines(spark, data_dir, "top")
+    lines_job.write_comparison(means, top, out)
+    return lines_job.read_comparison(spark, out)
+
+
+def load_population_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A saved State<TAB>population result file as a clean state-to-population table."""
+    return lines_job.load_population_results(_result_lines(spark, data_dir, "population"))
+
+
+# --- ingest and cleaning --------------------------------------------------------------
+
+
+def parse_county_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw indicator CSV lines parsed into the five string fields, written as a table."""
+    out = new_run_dir(spark, "parse_county_lines")
+    ingest.parse_county_lines(read_table(spark, data_dir, COUNTY_VALUE_LINES)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def line_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, line counts by shape."""
+    return ingest.line_quality_by_file(read_table(spark, data_dir, COUNTY_VALUE_LINES))
+
+
+def latest_value_per_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reposted files merged: the latest-arriving value per place and code, upserted into a current table."""
+    table = new_run_dir(spark, "latest_value_per_county")
+    parsed = ingest.parse_county_lines(read_table(spark, data_dir, COUNTY_VALUE_LINES))
+    return ingest.upsert_latest(spark, parsed, table).select(*ingest.LATEST_COLUMNS)
+
+
+def clean_county_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed, de-duplicated indicator rows, with unusable rows quarantined beside them."""
+    out = new_run_dir(spark, "clean_county_values")
+    return ingest.clean_county_values(spark, _values(spark, data_dir), f"{out}/clean", f"{out}/quarantine")
+
+
+def state_indicator_mean_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PCT_LACCESS_POP15 per state from raw lines of many files, each with a header."""
+    return ingest.mean_from_lines_with_header(read_table(spark, data_dir, COUNTY_VALUE_LINES))
