@@ -71,8 +71,8 @@ def _population_fields(lines: DataFrame, code: str) -> DataFrame:
     )
 
 
-def population_from_lines(lines: DataFrame, code: str = CENSUS_2010) -> DataFrame:
-    """Population per state from raw supplemental lines: 64-bit sums, sorted by state.
+def population_by_state(lines: DataFrame, code: str = CENSUS_2010) -> DataFrame:
+    """Population per state from raw supplemental lines as 64-bit sums (unordered; works on streams).
 
     A line counts when it has at least five fields, field 3 is exactly the
     code and field 4 is a strictly written 32-bit integer. An empty state is
@@ -80,7 +80,12 @@ def population_from_lines(lines: DataFrame, code: str = CENSUS_2010) -> DataFram
     """
     parsed = _population_fields(lines, code)
     counted = parsed.where((F.col("n_fields") >= 5) & F.col("watched") & F.col("v").isNotNull())
-    return sum_by_key(counted, ["State"], "v", "population").orderBy("State")
+    return sum_by_key(counted, ["State"], "v", "population")
+
+
+def population_from_lines(lines: DataFrame, code: str = CENSUS_2010) -> DataFrame:
+    """:func:`population_by_state`, sorted by state."""
+    return population_by_state(lines, code).orderBy("State")
 
 
 def state_population_job(lines: DataFrame, out_dir: str, code: str = CENSUS_2010) -> None:
