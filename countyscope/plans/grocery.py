@@ -42,6 +42,8 @@ def period_means(rows: DataFrame, key: str, before: str, after: str, value: str
 
     ``require="values"`` keeps keys with a mean for both codes;
     ``require="rows"`` keeps keys with rows of both codes, means possibly NULL.
+    ``avg`` ignores NULL values, so rows whose value is not a number need no
+    separate filter (which would evaluate the parse twice).
     """
     code, v = F.col("Variable_Code"), F.col(value)
     agg = rows.groupBy(key).agg(
@@ -125,7 +127,7 @@ TOP_CHANGE_CHART_TABLE_SQL = (
 def change_all_row_mean(values: DataFrame, before: str = GROCERY_2011, after: str = GROCERY_2016) -> DataFrame:
     """Every untrimmed state key with a mean for both years, and the change of the means."""
     rows = _two_codes(values, before, after).select("State", "Variable_Code", decimal_as_double("Value").alias("v"))
-    means = period_means(rows.where(F.col("v").isNotNull()), "State", before, after, "v", COL_2011, COL_2016)
+    means = period_means(rows, "State", before, after, "v", COL_2011, COL_2016)
     return means.select("State", COL_2011, COL_2016, change(COL_2016, COL_2011).alias("Change"))
 
 
@@ -195,7 +197,7 @@ def state_change_for_codes(values: DataFrame, before: str, after: str) -> DataFr
     rows = _two_codes(values, before, after).select(
         trim_spaces("State").alias("State"), "Variable_Code", decimal_as_double("Value").alias("v")
     )
-    means = period_means(rows.where(F.col("v").isNotNull()), "State", before, after, "v")
+    means = period_means(rows, "State", before, after, "v")
     return means.select("State", "before", "after", change("after", "before").alias("change"))
 
 
@@ -261,7 +263,7 @@ def top_county_changes(values: DataFrame, k: int = 10, before: str = GROCERY_201
     rows = values.where(F.col("Variable_Code").isin(before, after)).select(
         "FIPS", "Variable_Code", decimal_as_double("Value").alias("v")
     )
-    means = period_means(rows.where(F.col("v").isNotNull()), "FIPS", before, after, "v")
+    means = period_means(rows, "FIPS", before, after, "v")
     changes = means.select("FIPS", "before", "after", change("after", "before").alias("change"))
     return top_k(changes, "change", k, "FIPS")
 
