@@ -6,6 +6,7 @@ from countyscope.functions.fields import (
     csv_raw_fields,
     field_at,
     key_part,
+    parse_csv_line,
     split_keep_empty,
     split_trimmed_trailing,
     unquote,
@@ -30,6 +31,7 @@ __all__ = [
     "field_at",
     "is_decimal",
     "key_part",
+    "parse_csv_line",
     "split_keep_empty",
     "split_trimmed_trailing",
     "strict_int",

@@ -29,6 +29,28 @@ def split_keep_empty(line, sep: str = ",") -> Column:
     return F.split(as_col(line), sep, -1)
 
 
+# Reader options for one CSV record per string: double-quote quoting with a
+# doubled quote standing for one, padding kept, short records padded with NULL
+# and extra fields dropped.
+CSV_LINE_OPTIONS = {
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "unescapedQuoteHandling": "STOP_AT_DELIMITER",
+}
+
+
+def parse_csv_line(line, schema: str) -> Column:
+    """Parse a CSV line into a struct with the given DDL schema, using Spark's CSV parser.
+
+    An empty field is NULL; no type is inferred beyond the schema given.
+    """
+    return F.from_csv(as_col(line), schema, CSV_LINE_OPTIONS)
+
+
 def csv_raw_fields(line) -> Column:
     """Split a CSV line at commas outside double quotes; quotes are kept."""
     return F.regexp_extract_all(as_col(line), F.lit(_CSV_FIELD), 1)

@@ -9,6 +9,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 # such as FIPS keep their leading zeros and no value is guessed at.
 INDICATOR_COLUMNS = ["FIPS", "State", "County", "Variable_Code", "Value"]
 INDICATOR_SCHEMA = StructType([StructField(name, StringType(), True) for name in INDICATOR_COLUMNS])
+INDICATOR_DDL = ", ".join(f"{name} STRING" for name in INDICATOR_COLUMNS)
 
 # The header line every indicator or supplemental CSV file starts with.
 HEADER_LINE = ",".join(INDICATOR_COLUMNS)
