@@ -40,13 +40,16 @@ def distinct_count_by_key(df: DataFrame, keys: list, item, name: str = "counties
     return df.groupBy(*keys).agg(F.count_distinct(as_col(item)).alias(name))
 
 
-def approx_distinct_count_by_key(df: DataFrame, keys: list, item, name: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null items per key, with relative standard deviation ``rsd``.
+def approx_distinct_count_by_key(df: DataFrame, keys: list, item, name: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct non-null items per key from a mergeable HLL sketch (Apache DataSketches).
 
-    Memory per key is fixed (about 2**14 registers at rsd=0.01), so the
-    estimate scales to any number of rows per key.
+    ``lg_config_k=14`` gives about 0.8% relative standard error once a key has
+    many items; small keys stay in the sketch's exact coupon mode. Each
+    task sends one compact binary sketch per key (a few kilobytes at most)
+    through the shuffle, however many rows the key has.
     """
-    return df.groupBy(*keys).agg(F.approx_count_distinct(as_col(item), rsd).alias(name))
+    sketch = F.hll_sketch_agg(as_col(item), lg_config_k)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias(name))
 
 
 def sum_per_distinct(df: DataFrame, keys: list, value, item, name: str = "ratio") -> DataFrame:

@@ -213,14 +213,14 @@ WHERE Variable_Code IN ('GROCPTH11', 'GROCPTH16', 'PCT_LACCESS_POP15')
 GROUP BY FIPS"""
 
 
-def approx_distinct_counties(values: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct county names per space-trimmed state, over all codes.
+def approx_distinct_counties(values: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct county names per space-trimmed state, over all codes.
 
-    With ``rsd=0.01`` a 5% error is five standard deviations away, and each
-    state's sketch stays a few kilobytes however many rows it has.
+    Built on an HLL sketch: each state's sketch stays a few kilobytes
+    however many rows it has, and sketches merge across tasks.
     """
     rows = values.where(F.col("State").isNotNull()).select(trim_spaces("State").alias("State"), "County")
-    return approx_distinct_count_by_key(rows, ["State"], "County", "approx_counties", rsd)
+    return approx_distinct_count_by_key(rows, ["State"], "County", "approx_counties", lg_config_k)
 
 
 # --- table health -------------------------------------------------------------------
