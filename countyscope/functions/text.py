@@ -45,9 +45,12 @@ def is_decimal(c) -> Column:
 
 
 def decimal_as_double(c) -> Column:
-    """The text read as a double when it is a decimal number, else NULL."""
+    """The text read as a double when it is a decimal number, else NULL.
+
+    The cast itself ignores the surrounding white space the guard allows.
+    """
     c = as_col(c)
-    return F.when(is_decimal(c), strip_whitespace(c).try_cast("double"))
+    return F.when(is_decimal(c), c.try_cast("double"))
 
 
 def decimal_as_float(c) -> Column:
@@ -57,7 +60,7 @@ def decimal_as_float(c) -> Column:
     nearest to the written decimal, not a rounded double.
     """
     c = as_col(c)
-    return F.when(is_decimal(c), strip_whitespace(c).try_cast("float"))
+    return F.when(is_decimal(c), c.try_cast("float"))
 
 
 def strict_int(c) -> Column:
