@@ -33,13 +33,15 @@ def scan_csv(spark: SparkSession, path: str, schema=INDICATOR_SCHEMA) -> DataFra
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a file or a folder of files as lines: ``(file, line)``.
+    """Read a file or a folder tree of files as lines: ``(file, line)``.
 
     ``file`` is the path relative to ``path`` when the line comes from a
     folder, so that result files are addressed as ``means/part-r-00000``.
     """
     root = path.rstrip("/")
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("line"))
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
+        F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("line")
+    )
     rel = F.regexp_replace(F.col("_abs"), r"^.*?" + _escape_regex(root.split(":", 1)[-1]) + "/", "")
     return lines.select(rel.alias("file"), "line")
 
