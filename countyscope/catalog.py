@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import grocery, indicators, ingest, lines_job, population
+from countyscope.plans import exposure, grocery, indicators, ingest, lines_job, population
 from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import (
     COUNTY_VALUE_LINES,
@@ -266,3 +266,16 @@ def clean_county_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_indicator_mean_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PCT_LACCESS_POP15 per state from raw lines of many files, each with a header."""
     return ingest.mean_from_lines_with_header(read_table(spark, data_dir, COUNTY_VALUE_LINES))
+
+
+# --- population behind the indicators ---------------------------------------------------
+
+
+def state_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2010 people per square mile per state."""
+    return exposure.state_population_density(read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
+def low_access_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People with low access to stores per state, and the population-weighted low-access share."""
+    return exposure.low_access_population(_values(spark, data_dir), read_table(spark, data_dir, SUPPLEMENT_VALUES))
