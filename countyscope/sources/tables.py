@@ -56,3 +56,15 @@ def register_views(spark: SparkSession, data_dir: str, names=TABLE_NAMES) -> Non
     """Expose stored tables as session views under their own names, for SQL."""
     for name in names:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
+def sql_over_view(df: DataFrame, name: str, sql: str) -> DataFrame:
+    """Name a table as a session view and query it with Spark SQL.
+
+    Column names holding spaces are written in back quotes, e.g.
+    ``SELECT `Grocery Stores per 1000 people in 2011` FROM grocery_stores``.
+    The view is only a name: Catalyst inlines it, so filters and column
+    pruning still reach the underlying scan.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(sql)

@@ -48,3 +48,13 @@ def test_no_python_evaluation(spark, small, job):
 def test_exact_code_filter_reaches_the_scan(spark, small):
     plan = _plan(catalog.state_indicator_mean(spark, small))
     assert "PushedFilters: [IsNotNull(Variable_Code), EqualTo(Variable_Code,PCT_LACCESS_POP15)]" in plan
+
+
+def test_population_join_has_one_row_per_place_on_each_side(spark, small):
+    plan = _plan(catalog.low_access_population(spark, small))
+    join = re.search(r"(BroadcastHashJoin|SortMergeJoin|ShuffledHashJoin)[^\n]*", plan)
+    assert join is not None
+    below = plan[join.end():]
+    # Both join inputs are per-FIPS aggregates, so neither side carries raw (possibly skewed) rows.
+    assert below.count("Aggregate(key") + below.count("HashAggregate(keys=[FIPS") >= 2
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

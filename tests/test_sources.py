@@ -50,3 +50,19 @@ def test_text_lines_carry_their_file(spark, scratch):
     assert len(files) == 1 and next(iter(files)).startswith("means/part-")
     assert sorted(r["line"] for r in lines.collect()) == ["x", "y"]
     assert lines.where(F.col("file").startswith("means/")).count() == 2
+
+
+def test_sql_over_view_with_spaced_column_names(spark, data_root):
+    from countyscope.plans import grocery
+    from countyscope.sources.tables import read_table, sql_over_view
+
+    chart = grocery.top_change_chart_table(read_table(spark, f"{data_root}/sf0.001", "county_values"))
+    named = chart.withColumnsRenamed({
+        "stores_per_1000_2011": "Grocery Stores per 1000 people in 2011",
+        "stores_per_1000_2016": "Grocery Stores per 1000 people in 2016",
+    })
+    got = sql_over_view(named, "grocery_stores", """
+        SELECT State, `Grocery Stores per 1000 people in 2016` - `Grocery Stores per 1000 people in 2011` AS Change
+        FROM grocery_stores ORDER BY Change DESC, State""").collect()
+    expected = grocery.top_change_distinct_county(read_table(spark, f"{data_root}/sf0.001", "county_values")).collect()
+    assert [(r["State"], r["Change"]) for r in got] == [(r["State"], r["Change"]) for r in expected]
