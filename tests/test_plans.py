@@ -58,3 +58,20 @@ def test_population_join_has_one_row_per_place_on_each_side(spark, small):
     # Both join inputs are per-FIPS aggregates, so neither side carries raw (possibly skewed) rows.
     assert below.count("Aggregate(key") + below.count("HashAggregate(keys=[FIPS") >= 2
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+READ_ONLY_JOBS = [
+    name for name in dir(catalog)
+    if not name.startswith("_") and callable(getattr(catalog, name)) and name not in {
+        "read_table", "new_run_dir", "read_key_value", "DataFrame", "SparkSession",
+    } and getattr(getattr(catalog, name), "__module__", "") == catalog.__name__
+]
+
+
+@pytest.mark.parametrize("name", sorted(READ_ONLY_JOBS))
+def test_every_hash_shuffle_carries_partial_aggregates(spark, small, name):
+    """A key holding a third of the rows must never send its raw rows through a shuffle."""
+    lines = _plan(getattr(catalog, name)(spark, small)).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "Aggregate" in lines[i + 1], f"{name}: raw rows shuffled below {line.strip()}"
