@@ -75,3 +75,28 @@ def test_every_hash_shuffle_carries_partial_aggregates(spark, small, name):
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line:
             assert "Aggregate" in lines[i + 1], f"{name}: raw rows shuffled below {line.strip()}"
+
+
+def _written_frames(spark, small):
+    from countyscope.plans import indicators, ingest, lines_job, population
+    from countyscope.sources.tables import read_table
+
+    values = read_table(spark, small, "county_values")
+    lines = read_table(spark, small, "county_value_lines")
+    return {
+        "export means": indicators.state_means_for_export(values).orderBy("state"),
+        "population job": population.population_from_lines(read_table(spark, small, "supplement_lines")),
+        "stage 1 means": lines_job.grocery_means_from_lines(lines),
+        "clean rows": ingest.clean_rows(values),
+        "quarantined rows": ingest.quarantined_rows(values),
+        "parsed lines": ingest.parse_county_lines(lines),
+        "latest values": ingest.latest_value_per_county(lines),
+    }
+
+
+def test_written_frames_shuffle_only_partial_aggregates(spark, small):
+    for name, frame in _written_frames(spark, small).items():
+        lines = _plan(frame).split("\n")
+        for i, line in enumerate(lines):
+            if "Exchange hashpartitioning" in line:
+                assert "Aggregate" in lines[i + 1], f"{name}: raw rows shuffled below {line.strip()}"
