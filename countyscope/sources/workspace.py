@@ -18,12 +18,12 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set for local runs only)."""
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="countyscope-")
-        sc.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="countyscope-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
