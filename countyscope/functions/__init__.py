@@ -17,7 +17,6 @@ from countyscope.functions.text import (
     is_decimal,
     strict_int,
     strict_long,
-    strip_whitespace,
     trim_control,
     trim_spaces,
 )
@@ -36,7 +35,6 @@ __all__ = [
     "split_trimmed_trailing",
     "strict_int",
     "strict_long",
-    "strip_whitespace",
     "trim_control",
     "trim_spaces",
     "unquote",

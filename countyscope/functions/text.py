@@ -34,11 +34,6 @@ def trim_control(c) -> Column:
     return F.trim(as_col(c), F.lit(CONTROL_AND_SPACE))
 
 
-def strip_whitespace(c) -> Column:
-    """Remove surrounding white space before a value is read as a number."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
-
-
 def is_decimal(c) -> Column:
     """True when the text, once surrounding white space is removed, is a decimal number."""
     return as_col(c).rlike(r"^\s*" + DECIMAL_PATTERN + r"\s*$")
