@@ -279,3 +279,8 @@ def state_population_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_access_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """People with low access to stores per state, and the population-weighted low-access share."""
     return exposure.low_access_population(_values(spark, data_dir), read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
+def state_indicator_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every state within each indicator by its mean."""
+    return indicators.state_indicator_rank(_values(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from countyscope.functions import decimal_as_double, decimal_as_float, trim_control, trim_spaces
 from countyscope.operators.aggregates import (
@@ -179,6 +180,27 @@ SELECT {trim_spaces_sql('State')} AS State, Variable_Code, avg({decimal_sql('Val
 FROM county_values WHERE State IS NOT NULL AND Variable_Code IS NOT NULL GROUP BY 1, 2"""
 
 
+def state_indicator_rank(values: DataFrame) -> DataFrame:
+    """Rank of every state within each code by its mean, largest first; equal means share a rank.
+
+    The window runs over the per-(state, code) means, so each window
+    partition holds at most one row per state, however large the table.
+    States without a numeric value for a code are not ranked for it.
+    """
+    means = state_variable_means(values).where(F.col("mean").isNotNull())
+    by_code = Window.partitionBy("Variable_Code").orderBy(F.col("mean").desc())
+    return means.select("Variable_Code", "State", "mean", F.rank().over(by_code).alias("rank"))
+
+
+STATE_INDICATOR_RANK_SQL = f"""
+WITH m AS (
+  SELECT {trim_spaces_sql('State')} AS State, Variable_Code, avg({decimal_sql('Value')}) AS mean
+  FROM county_values WHERE State IS NOT NULL AND Variable_Code IS NOT NULL GROUP BY 1, 2
+)
+SELECT Variable_Code, State, mean, rank() OVER (PARTITION BY Variable_Code ORDER BY mean DESC) AS rank
+FROM m WHERE mean IS NOT NULL"""
+
+
 def state_variable_pivot(values: DataFrame, codes: list = PIVOT_CODES) -> DataFrame:
     """One row per state, one mean column per listed code."""
     rows = _keyed(values).where(F.col("Variable_Code").isin(codes))

@@ -13,6 +13,19 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffles_raw_rows(lines: list, i: int) -> bool:
+    """Whether the hash shuffle on line i is fed by raw rows rather than by an aggregate.
+
+    Projections and filters between the shuffle and its producer are looked through.
+    """
+    for below in lines[i + 1:]:
+        node = below.strip().lstrip(":+- ").lstrip("*(0123456789) ")
+        if node.startswith(("Project", "Filter")):
+            continue
+        return "Aggregate" not in node
+    return True
+
+
 @pytest.fixture(scope="module")
 def small(data_root):
     return f"{data_root}/sf0.001"
@@ -74,7 +87,7 @@ def test_every_hash_shuffle_carries_partial_aggregates(spark, small, name):
     lines = _plan(getattr(catalog, name)(spark, small)).split("\n")
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line:
-            assert "Aggregate" in lines[i + 1], f"{name}: raw rows shuffled below {line.strip()}"
+            assert not _shuffles_raw_rows(lines, i), f"{name}: raw rows shuffled below {line.strip()}"
 
 
 def _written_frames(spark, small):
@@ -99,4 +112,4 @@ def test_written_frames_shuffle_only_partial_aggregates(spark, small):
         lines = _plan(frame).split("\n")
         for i, line in enumerate(lines):
             if "Exchange hashpartitioning" in line:
-                assert "Aggregate" in lines[i + 1], f"{name}: raw rows shuffled below {line.strip()}"
+                assert not _shuffles_raw_rows(lines, i), f"{name}: raw rows shuffled below {line.strip()}"
