@@ -32,7 +32,7 @@ from countyscope.plans.population import population_by_state
 from countyscope.sources.tables import HEADER_LINE, LINES_SCHEMA
 
 
-def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
     """Stream of lines from the Parquet line files arriving in ``landing_dir``, oldest first."""
     return (
         spark.readStream.schema(LINES_SCHEMA)
@@ -74,7 +74,7 @@ def read_latest_snapshot(spark: SparkSession, sink_dir: str) -> DataFrame | None
 
 
 def start_state_indicator_means(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                                code: str = "PCT_LACCESS_POP15", files_per_batch: int = 1,
+                                code: str = "PCT_LACCESS_POP15", files_per_batch: int = 8,
                                 available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep per-state means of one code current as indicator files arrive.
 
@@ -87,7 +87,7 @@ def start_state_indicator_means(spark: SparkSession, landing_dir: str, sink_dir:
 
 
 def start_state_population(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 1, available_now: bool = False,
+                           files_per_batch: int = 8, available_now: bool = False,
                            interval: str = "1 minute") -> StreamingQuery:
     """Keep the 2010 census population per state current as supplemental files arrive."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
@@ -108,7 +108,7 @@ def _append(rows: DataFrame, sink_dir: str, checkpoint_dir: str, name: str, avai
 
 
 def start_rejected_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 1, available_now: bool = False,
+                         files_per_batch: int = 8, available_now: bool = False,
                          interval: str = "1 minute") -> StreamingQuery:
     """Append every malformed or invalid grocery line to a quarantine table as files arrive."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
@@ -116,7 +116,7 @@ def start_rejected_lines(spark: SparkSession, landing_dir: str, sink_dir: str, c
 
 
 def start_ingest_county_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                              files_per_batch: int = 1, available_now: bool = False,
+                              files_per_batch: int = 8, available_now: bool = False,
                               interval: str = "1 minute") -> StreamingQuery:
     """Append each newly arrived file's parsed rows to the five-column table, each file exactly once."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
