@@ -20,8 +20,7 @@ def split_trimmed_trailing(line, sep: str = ",") -> Column:
     This is how a line-oriented mapper splits text: ``'a,b,,'`` gives two
     fields, so a blank last value makes a five-column line a short one.
     """
-    pattern = "[" + sep + "]+$"
-    return F.split(F.regexp_replace(as_col(line), pattern, ""), sep)
+    return F.split(F.rtrim(as_col(line), F.lit(sep)), sep)
 
 
 def split_keep_empty(line, sep: str = ",") -> Column:

@@ -15,6 +15,8 @@ leading and trailing characters up to U+0020.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -224,11 +226,15 @@ def run_three_stage_job(spark: SparkSession, lines: DataFrame, out_dir: str, k:
     Each stage fails if its folder already exists. Returns the folder of each output.
     """
     paths = {name: f"{out_dir}/{name}" for name in ["means", "top", "compare", "rejected"]}
-    rejected_county_lines(lines).write.mode("errorifexists").parquet(paths["rejected"])
-    write_grocery_means(lines, paths["means"])
-    means_lines = scan_text_lines(spark, paths["means"])
-    write_top_changes(means_lines, paths["top"], k)
-    write_comparison(means_lines, scan_text_lines(spark, paths["top"]), paths["compare"])
+    # The rejected-lines report scans the same lines as stage 1 but feeds no later stage, so it runs
+    # as a concurrent job of the same session while the three stages run one after another.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        report = pool.submit(rejected_county_lines(lines).write.mode("errorifexists").parquet, paths["rejected"])
+        write_grocery_means(lines, paths["means"])
+        means_lines = scan_text_lines(spark, paths["means"])
+        write_top_changes(means_lines, paths["top"], k)
+        write_comparison(means_lines, scan_text_lines(spark, paths["top"]), paths["compare"])
+        report.result()
     return paths
 
 
