@@ -56,8 +56,14 @@ def csv_raw_fields(line) -> Column:
 
 
 def csv_field_count(line) -> Column:
-    """Number of fields of a CSV line, counting only commas outside quotes."""
-    return F.size(csv_raw_fields(line))
+    """Number of fields of a CSV line, counting only commas outside quotes.
+
+    A line without a double quote has one field more than it has commas; only
+    lines holding a quote go through the quote-aware split.
+    """
+    line = as_col(line)
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    return F.when(F.instr(line, '"') > 0, F.size(csv_raw_fields(line))).otherwise(commas + 1)
 
 
 def unquote(raw) -> Column:
