@@ -34,18 +34,34 @@ def trim_control(c) -> Column:
     return F.trim(as_col(c), F.lit(CONTROL_AND_SPACE))
 
 
-def is_decimal(c) -> Column:
-    """True when the text, once surrounding white space is removed, is a decimal number."""
-    return as_col(c).rlike(r"^\s*" + DECIMAL_PATTERN + r"\s*$")
+# White space that may surround a number (the characters of a regex ``\s``).
+WHITESPACE = " \t\n\x0b\f\r"
 
+# The only characters a decimal number is written with.
+NUMBER_CHARS = "0123456789+-.eE"
 
-def decimal_as_double(c) -> Column:
-    """The text read as a double when it is a decimal number, else NULL.
 
-    The cast itself ignores the surrounding white space the guard allows.
+def _bare(c) -> Column:
+    return F.trim(as_col(c), F.lit(WHITESPACE))
+
+
+def is_decimal(c) -> Column:
+    """True when the text, once surrounding white space is removed, is a decimal number.
+
+    Equivalent to matching ``DECIMAL_PATTERN`` but without a regex: the text
+    may hold only digits, signs, points and exponent letters, and the cast
+    must accept it (which rejects misplaced signs, points or exponents).
+    ``NaN``, ``Infinity``, ``1d`` or hex numbers hold other letters.
     """
-    c = as_col(c)
-    return F.when(is_decimal(c), c.try_cast("double"))
+    bare = _bare(c)
+    only_number_chars = F.translate(bare, NUMBER_CHARS, "") == F.lit("")
+    test = (F.length(bare) > 0) & only_number_chars & bare.try_cast("double").isNotNull()
+    return F.when(as_col(c).isNotNull(), test)
+
+
+def decimal_as_double(c) -> Column:
+    """The text read as a double when it is a decimal number, else NULL."""
+    return F.when(is_decimal(c), _bare(c).try_cast("double"))
 
 
 def decimal_as_float(c) -> Column:
@@ -54,8 +70,7 @@ def decimal_as_float(c) -> Column:
     The string is parsed straight to float32, so the value is the float
     nearest to the written decimal, not a rounded double.
     """
-    c = as_col(c)
-    return F.when(is_decimal(c), c.try_cast("float"))
+    return F.when(is_decimal(c), _bare(c).try_cast("float"))
 
 
 def strict_int(c) -> Column:
