@@ -5,8 +5,8 @@ state as ``State:code<TAB>mean`` files. Stage 2 reads those files and writes
 the three states with the largest 2011-to-2016 change as
 ``State<TAB>change``. Stage 3 joins the means files with the top file and
 writes ``State<TAB>2011<TAB>2016<TAB>change``. Each stage reads what the
-previous one wrote, so the stages can be rerun, inspected or replaced one at
-a time, and a failed run resumes from the last written folder.
+previous one wrote, so a stage can be rerun (into a new folder), inspected or
+replaced on its own, and a lost executor costs at most the running stage.
 
 Lines are split the way a line-oriented mapper splits them: at every comma,
 quotes ignored, trailing empty fields dropped; state, code and value lose all
