@@ -1,9 +1,11 @@
 """Rollups of the indicator table: per state, per code, per place.
 
-Each query is one scan of ``county_values`` with the code filter pushed into
-the Parquet reader, one partial (map-side) aggregation and one small shuffle
-of per-key partial rows. The number of states and codes is fixed, so the
-shuffled volume does not grow with the table.
+Each query is one scan of ``county_values`` (a code filter, where the query
+has one, is pushed into the Parquet reader) followed by a map-side partial
+aggregation, so only per-key partial rows cross the network. Exact distinct
+counts add one shuffle keyed by the counted item, which spreads a large state
+over its counties. Per-state results are small: the set of states and codes
+is fixed.
 """
 
 from __future__ import annotations
