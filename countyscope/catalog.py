@@ -284,3 +284,8 @@ def low_access_population(spark: SparkSession, data_dir: str) -> DataFrame:
 def state_indicator_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank of every state within each indicator by its mean."""
     return indicators.state_indicator_rank(_values(spark, data_dir))
+
+
+def county_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of the place-level grocery change per state."""
+    return grocery.county_change_quantiles(_values(spark, data_dir))

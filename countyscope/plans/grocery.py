@@ -281,3 +281,34 @@ WITH r AS (
 SELECT FIPS, before, after, after - before AS change
 FROM m WHERE before IS NOT NULL AND after IS NOT NULL
 ORDER BY change DESC, FIPS LIMIT 10"""
+
+
+# --- spread of place-level changes -------------------------------------------
+
+
+def county_change_quantiles(values: DataFrame, before: str = GROCERY_2011, after: str = GROCERY_2016,
+                            accuracy: int = 10000) -> DataFrame:
+    """Quartiles of the place-level change per space-trimmed state: is a state's change broad or narrow?
+
+    A place is a (state, FIPS) pair with a mean for both codes; its change is
+    the later mean minus the earlier one. Quartiles come from
+    ``percentile_approx``, which keeps a fixed-size summary per state and
+    task (rank error at most 1/``accuracy`` of the state's places) and
+    returns values that occur in the data.
+    """
+    rows = _two_codes(values, before, after).select(
+        trim_spaces("State").alias("State"), "FIPS", "Variable_Code", decimal_as_double("Value").alias("v")
+    )
+    code, v = F.col("Variable_Code"), F.col("v")
+    places = rows.groupBy("State", "FIPS").agg(
+        F.avg(F.when(code == before, v)).alias("_before"), F.avg(F.when(code == after, v)).alias("_after")
+    )
+    changes = places.where(F.col("_before").isNotNull() & F.col("_after").isNotNull()).select(
+        "State", (F.col("_after") - F.col("_before")).alias("change")
+    )
+    quartiles = F.percentile_approx("change", [0.25, 0.5, 0.75], accuracy)
+    per_state = changes.groupBy("State").agg(F.count(F.lit(1)).alias("places"), quartiles.alias("_q"))
+    return per_state.select(
+        "State", "places", F.col("_q")[0].alias("q1_change"), F.col("_q")[1].alias("median_change"),
+        F.col("_q")[2].alias("q3_change"),
+    )
