@@ -14,6 +14,9 @@ counted twice.
   snapshots stay small however many lines arrive.
 * Row-level outputs (quarantined lines, ingested rows) are appended with the
   file sink, which commits each batch exactly once.
+* The latest value per place and code is merged into a bucketed, versioned
+  table after every batch; the latest-wins merge gives the same table when a
+  batch is replayed, so a restart never changes the result.
 
 The transformations are the batch plans themselves, applied to a stream.
 """
@@ -26,7 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from countyscope.plans.ingest import parse_county_lines, state_indicator_mean_from_lines
+from countyscope.plans.ingest import parse_county_lines, state_indicator_mean_from_lines, upsert_latest
 from countyscope.plans.lines_job import rejected_county_lines
 from countyscope.plans.population import population_by_state
 from countyscope.sources.tables import HEADER_LINE, LINES_SCHEMA
@@ -121,3 +124,26 @@ def start_ingest_county_lines(spark: SparkSession, landing_dir: str, sink_dir: s
     """Append each newly arrived file's parsed rows to the five-column table, each file exactly once."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
     return _append(parse_county_lines(lines), sink_dir, checkpoint_dir, "ingest_county_lines", available_now, interval)
+
+
+def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
+                        files_per_batch: int = 8, available_now: bool = False,
+                        interval: str = "1 minute") -> StreamingQuery:
+    """Keep the latest value per place and code current as indicator files (and reposts) arrive.
+
+    Each batch's parsed lines are upserted into ``table_dir``; only the
+    buckets the batch touches are rewritten. Read the table with
+    :func:`countyscope.plans.ingest.read_current`.
+    """
+    lines = read_line_stream(spark, landing_dir, files_per_batch)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        upsert_latest(batch.sparkSession, batch, table_dir)
+
+    writer = (
+        parse_county_lines(lines).writeStream.queryName("latest_values")
+        .outputMode("append")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(merge)
+    )
+    return _trigger(writer, available_now, interval).start()

@@ -92,3 +92,22 @@ def test_running_population(spark, landing, scratch):
         _all_lines(spark, {"p1.csv": POPULATION_CSV, "p2.csv": f"{HEADER_LINE}\n01011,AA,Gum,2010_Census_Population,5"})
     ).collect()
     assert_rows_match(list(got.items()), expected)
+
+
+def test_latest_values_stream_matches_batch_and_survives_restart(spark, landing, scratch):
+    from countyscope.plans import ingest as ingest_plans
+
+    table, checkpoint = f"{scratch}/latest", f"{scratch}/ckpt"
+    # Made-up deliveries: the later file reposts Oak with a new value.
+    files = {
+        "d1.csv": f"{HEADER_LINE}\n09001,AA,Oak,GROCPTH11,1\n09003,AA,Pine,GROCPTH11,2",
+        "d2.csv": f"{HEADER_LINE}\n09001,AA,Oak,GROCPTH11,5",
+    }
+    _deliver(spark, landing, "d1.csv", files["d1.csv"], 0)
+    streams.start_latest_values(spark, landing, table, checkpoint, available_now=True).awaitTermination()
+    _deliver(spark, landing, "d2.csv", files["d2.csv"], 1)
+    streams.start_latest_values(spark, landing, table, checkpoint, available_now=True).awaitTermination()
+    got = ingest_plans.read_current(spark, table).select(*ingest_plans.LATEST_COLUMNS).collect()
+    expected = ingest_plans.latest_value_per_county(_all_lines(spark, files)).collect()
+    assert_rows_match(got, expected)
+    assert {r["FIPS"]: r["Value"] for r in got} == {"09001": "5", "09003": "2"}
