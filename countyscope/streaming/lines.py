@@ -132,13 +132,19 @@ def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, c
     """Keep the latest value per place and code current as indicator files (and reposts) arrive.
 
     Each batch's parsed lines are upserted into ``table_dir``; only the
-    buckets the batch touches are rewritten. Read the table with
+    buckets the batch touches are rewritten, so fewer, larger batches (more
+    files per batch or a longer interval) rewrite less. Read the table with
     :func:`countyscope.plans.ingest.read_current`.
     """
     lines = read_line_stream(spark, landing_dir, files_per_batch)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(batch.sparkSession, batch, table_dir)
+        # The upsert reads the batch twice (touched buckets, then the merge); keep this one batch.
+        batch.persist()
+        try:
+            upsert_latest(batch.sparkSession, batch, table_dir)
+        finally:
+            batch.unpersist()
 
     writer = (
         parse_county_lines(lines).writeStream.queryName("latest_values")
