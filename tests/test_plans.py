@@ -73,7 +73,7 @@ def test_population_join_has_one_row_per_place_on_each_side(spark, small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
-READ_ONLY_JOBS = [
+CATALOG_JOBS = [
     name for name in dir(catalog)
     if not name.startswith("_") and callable(getattr(catalog, name)) and name not in {
         "read_table", "new_run_dir", "read_key_value", "DataFrame", "SparkSession",
@@ -81,7 +81,7 @@ READ_ONLY_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("name", sorted(READ_ONLY_JOBS))
+@pytest.mark.parametrize("name", sorted(CATALOG_JOBS))
 def test_every_hash_shuffle_carries_partial_aggregates(spark, small, name):
     """A key holding a third of the rows must never send its raw rows through a shuffle."""
     lines = _plan(getattr(catalog, name)(spark, small)).split("\n")
