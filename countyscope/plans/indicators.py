@@ -89,17 +89,10 @@ FROM county_values WHERE Variable_Code = 'PCT_LACCESS_POP15' AND State IS NOT NU
 GROUP BY State HAVING avg({decimal_sql('Value')}) IS NOT NULL ORDER BY state"""
 
 
-def busiest_state(values: DataFrame) -> str | None:
-    """The space-trimmed state with the most rows (ties by state); one value read on the driver."""
-    top = (
-        values.where(F.col("State").isNotNull())
-        .groupBy(trim_spaces("State").alias("State"))
-        .count()
-        .orderBy(F.col("count").desc(), F.col("State").asc())
-        .limit(1)
-        .collect()
-    )
-    return top[0]["State"] if top else None
+def busiest_state(values: DataFrame) -> DataFrame:
+    """One row: the space-trimmed state with the most rows (ties by state); no row for an empty table."""
+    counts = values.where(F.col("State").isNotNull()).groupBy(trim_spaces("State").alias("State")).count()
+    return counts.orderBy(F.col("count").desc(), F.col("State").asc()).limit(1).select("State")
 
 
 _BUSIEST_STATE_SQL = (
@@ -108,11 +101,19 @@ _BUSIEST_STATE_SQL = (
 )
 
 
-def _state_code_rows(values: DataFrame, code: str, state: str) -> DataFrame:
-    return values.where((F.col("Variable_Code") == code) & (trim_spaces("State") == F.lit(state)))
+def _state_code_rows(values: DataFrame, code: str, state) -> DataFrame:
+    """Rows of one code in one space-trimmed state; ``state`` is a name or a one-row frame of names.
+
+    A one-row frame is joined with a broadcast: it holds exactly one row.
+    """
+    rows = values.where(F.col("Variable_Code") == code)
+    if isinstance(state, DataFrame):
+        chosen = F.broadcast(state.select(F.col("State").alias("_state")))
+        return rows.join(chosen, trim_spaces("State") == F.col("_state"), "inner").drop("_state")
+    return rows.where(trim_spaces("State") == F.lit(state))
 
 
-def state_indicator_total(values: DataFrame, state: str, code: str = "GROCPTH11") -> DataFrame:
+def state_indicator_total(values: DataFrame, state, code: str = "GROCPTH11") -> DataFrame:
     """One row: the float32 values of one code in one (space-trimmed) state, added in double."""
     rows = _state_code_rows(values, code, state).select(decimal_as_float("Value").alias("v"))
     return global_sum(rows, "v", "total_sum")
@@ -124,7 +125,7 @@ FROM county_values
 WHERE Variable_Code = 'GROCPTH11' AND trim(State, ' ') = ({_BUSIEST_STATE_SQL})"""
 
 
-def state_variable_row_count(values: DataFrame, state: str, code: str = "GROCPTH11") -> DataFrame:
+def state_variable_row_count(values: DataFrame, state, code: str = "GROCPTH11") -> DataFrame:
     """One row: how many rows one code has in one (space-trimmed) state, whatever their values."""
     return row_count(_state_code_rows(values, code, state), "n")
 
