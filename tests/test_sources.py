@@ -66,3 +66,15 @@ def test_sql_over_view_with_spaced_column_names(spark, data_root):
         FROM grocery_stores ORDER BY Change DESC, State""").collect()
     expected = grocery.top_change_distinct_county(read_table(spark, f"{data_root}/sf0.001", "county_values")).collect()
     assert [(r["State"], r["Change"]) for r in got] == [(r["State"], r["Change"]) for r in expected]
+
+
+def test_stored_tables_as_views(spark, data_root):
+    from countyscope.sources.tables import TABLE_NAMES, register_views
+
+    data_dir = f"{data_root}/sf0.001"
+    register_views(spark, data_dir)
+    for name in TABLE_NAMES:
+        direct = spark.read.parquet(f"{data_dir}/{name}.parquet").count()
+        assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == direct
+    got = spark.sql("SELECT count(*) FROM county_values WHERE Variable_Code = 'GROCPTH11'").collect()[0][0]
+    assert got > 0
