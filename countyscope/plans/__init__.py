@@ -1,0 +1 @@
+"""End-to-end jobs as DataFrame plans, each beside the DuckDB SQL that states what it returns."""
