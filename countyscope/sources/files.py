@@ -8,6 +8,8 @@ write fails when the folder already exists.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,21 +40,14 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     ``file`` is the path relative to ``path`` when the line comes from a
     folder, so that result files are addressed as ``means/part-r-00000``.
     """
-    root = path.rstrip("/")
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path.rstrip("/")).lstrip("/")
     lines = spark.read.option("recursiveFileLookup", True).text(path).select(
         F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("line")
     )
-    rel = F.regexp_replace(F.col("_abs"), r"^.*?" + _escape_regex(root.split(":", 1)[-1]) + "/", "")
+    rel = F.regexp_replace(F.col("_abs"), "^.*?" + re.escape(root) + "/", "")
     return lines.select(rel.alias("file"), "line")
 
 
-def _escape_regex(text: str) -> str:
-    out = []
-    for ch in text:
-        out.append("\\" + ch if ch in r"\.^$|?*+()[]{}" else ch)
-    return "".join(out)
-
-
 def write_delimited(df: DataFrame, path: str, columns: list, sep: str = "\t") -> None:
     """Write headerless delimited text files; fail if ``path`` already exists.
 

@@ -78,3 +78,9 @@ def test_stored_tables_as_views(spark, data_root):
         assert spark.sql(f"SELECT count(*) FROM {name}").collect()[0][0] == direct
     got = spark.sql("SELECT count(*) FROM county_values WHERE Variable_Code = 'GROCPTH11'").collect()[0][0]
     assert got > 0
+
+
+def test_text_lines_relative_to_a_uri_root(spark, scratch):
+    spark.createDataFrame([("x",)], "value string").coalesce(1).write.text(f"{scratch}/res2/top")
+    files = {r["file"] for r in scan_text_lines(spark, f"file://{scratch}/res2/").collect()}
+    assert len(files) == 1 and next(iter(files)).startswith("top/part-")
