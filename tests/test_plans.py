@@ -7,6 +7,7 @@ import re
 import pytest
 
 from countyscope import catalog
+from tests.conftest import assert_rows_match
 
 
 def _plan(df) -> str:
@@ -113,3 +114,17 @@ def test_written_frames_shuffle_only_partial_aggregates(spark, small):
         for i, line in enumerate(lines):
             if "Exchange hashpartitioning" in line:
                 assert not _shuffles_raw_rows(lines, i), f"{name}: raw rows shuffled below {line.strip()}"
+
+
+def test_place_join_beyond_the_broadcast_threshold(spark, small):
+    """Past the size check the join falls back to a sort-merge join with the same result."""
+    expected = catalog.low_access_population(spark, small).collect()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        frame = catalog.low_access_population(spark, small)
+        assert "SortMergeJoin" in _plan(frame) and "BroadcastHashJoin" not in _plan(frame)
+        got = frame.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert_rows_match(got, expected)  # sums may differ in the last bits: another summation order
