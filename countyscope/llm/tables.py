@@ -7,6 +7,7 @@ executor can reach, so a lost executor repeats part of one step only.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from countyscope.sources.workspace import new_run_dir
 
@@ -25,3 +26,9 @@ class Steps:
         path = f"{self.folder}/{self.written:02d}-{name}"
         df.write.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
+
+
+def sample_by_hash(rows: DataFrame, key: str, most: int) -> DataFrame:
+    """At most ``most`` rows (``key`` unique), the same ones in every run: those with the smallest hashes of the key."""
+    chosen = rows.select(key).orderBy(F.xxhash64(key), key).limit(most)
+    return rows.join(F.broadcast(chosen), key, "left_semi")

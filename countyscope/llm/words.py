@@ -14,6 +14,8 @@ SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Bytes with small letters for capitals and spaces for everything in ASCII that is no letter or digit.
+_FOLD = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
 _SEGMENT = 1 << 21
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -46,9 +48,18 @@ def utf8_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts in order, and the position of each text's first word (one more at the end)."""
+def fold(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes without capitals and punctuation, as far as they are ASCII."""
+    return _FOLD[data]
+
+
+def word_hashes(texts: pa.Array, folded: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all texts in order, and the position of each text's first word (one more at the end).
+
+    ``folded`` leaves capitals and punctuation out of account.
+    """
     data, offsets = utf8_buffers(texts)
+    data = fold(data) if folded else data
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
     space = _SPACE[data]
