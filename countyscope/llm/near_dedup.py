@@ -180,6 +180,13 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
 
 
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that ``near_duplicate_classes`` keeps, with all their columns; of rows with one id, one stays."""
+    kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("kept_id"))
+    return rows.join(kept, "kept_id").dropDuplicates(["kept_id"]).select("row.*")
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document, and which document of each class stays."""
     return near_duplicate_classes(read_table(spark, data_dir, "documents"))

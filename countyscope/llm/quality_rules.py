@@ -101,7 +101,7 @@ def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...]
     for rule in rules:
         began = time.perf_counter()
         value = MEASURES[rule.measure](F.col("text"), F.col("words"))
-        rejected = sample.where(rule.fails(value, F.size("words"))).count()
+        rejected = sample.select(rule.fails(value, F.size("words")).cast("int").alias("failed")).agg(F.sum("failed")).first()[0] or 0
         rates[rule.name] = rejected / (time.perf_counter() - began)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -rates[rule.name])
@@ -121,10 +121,13 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A null text has no words and is rejected as too short. Repeated rows are judged
     alike, and columns of any name pass through.
     """
-    held = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")).withColumn("words", words_of(F.col("text")))
-    value = lambda rule: MEASURES[rule.measure](F.col("text"), F.col("words"))
-    failure = _first_failure(order_rules(docs, text_col), value, F.size("words"))
-    return held.withColumn("failure", failure).where("failure IS NULL").select("row.*")
+    text, rules = F.col(text_col), order_rules(docs, text_col)
+
+    # The words are bound once: Spark may copy a filter's expressions, and would split the text for every use.
+    def failure(words: Column) -> Column:
+        return _first_failure(rules, lambda rule: MEASURES[rule.measure](text, words), F.size(words))
+
+    return docs.where(over(words_of(text), failure).isNull())
 
 
 def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

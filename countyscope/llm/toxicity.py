@@ -22,8 +22,8 @@ from countyscope.sources.tables import read_table
 FEATURE_BITS = 20
 # The model is fitted by one task on at most this many labelled documents.
 TRAINING_ROWS = 16_000
-EPOCHS = 3
-RATE, SMOOTHING, L1, L2 = 0.1, 1.0, 1.0, 1.0
+EPOCHS = 5
+RATE, SMOOTHING, L1 = 3.0, 1.0, 4.0
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +45,7 @@ def fit(rows: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, float]:
     bias, bias_n = 0.0, 0.0
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
-        return -np.sign(z) * np.maximum(np.abs(z) - L1, 0) / ((SMOOTHING + np.sqrt(n)) / RATE + L2)
+        return -np.sign(z) * np.maximum(np.abs(z) - L1, 0) / ((SMOOTHING + np.sqrt(n)) / RATE)
 
     for _ in range(EPOCHS):
         for row, label in zip(rows, labels):
