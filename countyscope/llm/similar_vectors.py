@@ -44,8 +44,8 @@ def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _tile_links(rows: np.ndarray, sides: np.ndarray, block: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Linked pairs of a tile that no earlier block finds: rows of side 0 with each other and with those of side 1."""
+def _tile_links(rows: np.ndarray, sides: np.ndarray, block: int, among: bool, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Linked pairs of a tile that no earlier block finds: rows of side 0 with those of side 1 and, with ``among``, with each other."""
     turned = rows @ _rotation(rows.shape[1])
     spaces = _blocks(rows.shape[1])
     budget = [(2 - 2 * least) * len(b) / rows.shape[1] + 1e-9 for b in spaces]
@@ -57,7 +57,7 @@ def _tile_links(rows: np.ndarray, sides: np.ndarray, block: int, least: float) -
         apart = squares[strip][:, None] + squares[None, :] - 2 * here[strip] @ here.T
         a, b = np.nonzero(apart <= budget[block] + 1e-9)
         a = strip[a]
-        once = (sides[b] == 1) | (a < b)
+        once = (sides[b] == 1) | (among & (a < b))
         a, b = a[once], b[once]
         for earlier in range(block):
             gap = turned[a][:, spaces[earlier]] - turned[b][:, spaces[earlier]]
@@ -127,7 +127,9 @@ def similar_vectors(
         ids = table.column("id").to_numpy()
         rows = _unit(_matrix(table.column("vector").combine_chunks()))
         counts, root = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
-        pairs = list(_tile_links(rows, table.column("side").to_numpy(), table.column("block")[0].as_py(), least))
+        block, low, high = (table.column(c)[0].as_py() for c in ("block", "low", "high"))
+        # Vectors of one part meet in every tile of that part, but are compared in the one it shares with itself.
+        pairs = list(_tile_links(rows, table.column("side").to_numpy(), block, low == high, least))
         a, b = (np.concatenate([p[i] for p in pairs]) if pairs else np.zeros(0, dtype=np.int64) for i in (0, 1))
         np.add.at(counts, a, 1)
         np.add.at(counts, b, 1)
