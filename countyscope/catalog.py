@@ -226,7 +226,7 @@ def compare_from_result_files(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "compare_from_result_files")
     means = _result_lines(spark, data_dir, "means")
     top = _result_lines(spark, data_dir, "top")
-    lines_job.write_comparison(means, top, out)
+    lines_job.write_comparison(lines_job.read_means(means), lines_job.read_top(top), out)
     return lines_job.read_comparison(spark, out)
 
 
@@ -286,6 +286,6 @@ def state_indicator_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.state_indicator_rank(_values(spark, data_dir))
 
 
-def county_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_county_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the place-level grocery change per state."""
-    return grocery.county_change_quantiles(_values(spark, data_dir))
+    return grocery.approx_county_change_quantiles(_values(spark, data_dir))

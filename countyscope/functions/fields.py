@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from countyscope.functions.columns import as_col
 
-# One CSV field: a double-quoted field that closes before a comma or the end
-# of the line, a quoted field left open to the end of a truncated line, or
+# One CSV field: a double-quoted part with whatever follows its closing quote up
+# to the next comma, a quoted part left open to the end of a truncated line, or
 # plain text up to the next comma. The look-behind makes each field start at
-# the line start or right after a separator, so leading empty fields count.
-_CSV_FIELD = r'(?<=^|,)("(?:[^"]|"")*"(?=,|$)|"(?:[^"]|"")*$|[^,]*)'
+# the line start or right after a separator, so leading empty fields count. The
+# possessive quantifiers (++, *+) never go back, so a field of any length takes
+# a loop instead of one nested call per character.
+_CSV_FIELD = r'(?<=^|,)("(?:[^"]++|"")*+(?:"[^,]*+|\z)|[^,]*+)'
 
 
 def split_trimmed_trailing(line, sep: str = ",") -> Column:

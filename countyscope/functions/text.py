@@ -20,6 +20,9 @@ DECIMAL_PATTERN = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
 # A strictly written integer: optional sign and digits, no padding.
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 
+# The pattern over a whole text. "\z" is the very end; "$" would let a final line break through.
+_WHOLE_INTEGER = "^" + INTEGER_PATTERN + r"\z"
+
 # Every character from U+0000 to U+0020, the set a Java-style trim removes.
 CONTROL_AND_SPACE = "".join(chr(i) for i in range(0x21))
 
@@ -80,10 +83,10 @@ def strict_int(c) -> Column:
     are all NULL.
     """
     c = as_col(c)
-    return F.when(c.rlike("^" + INTEGER_PATTERN + "$"), c.try_cast("int"))
+    return F.when(c.rlike(_WHOLE_INTEGER), c.try_cast("int"))
 
 
 def strict_long(c) -> Column:
     """A signed 64-bit integer written with digits only, no padding; else NULL."""
     c = as_col(c)
-    return F.when(c.rlike("^" + INTEGER_PATTERN + "$"), c.try_cast("bigint"))
+    return F.when(c.rlike(_WHOLE_INTEGER), c.try_cast("bigint"))

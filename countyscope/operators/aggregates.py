@@ -46,9 +46,10 @@ def approx_distinct_count_by_key(df: DataFrame, keys: list, item, name: str, lg_
     ``lg_config_k=14`` gives about 0.8% relative standard error once a key has
     many items; small keys stay in the sketch's exact coupon mode. Each
     task sends one compact binary sketch per key (a few kilobytes at most)
-    through the shuffle, however many rows the key has.
+    through the shuffle, however many rows the key has. The sketch leaves out
+    empty text, so every item goes in with a character in front.
     """
-    sketch = F.hll_sketch_agg(as_col(item), lg_config_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), as_col(item).cast("string")), lg_config_k)
     return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).alias(name))
 
 

@@ -25,34 +25,46 @@ LOW_ACCESS_2015 = "PCT_LACCESS_POP15"
 def state_population_density(supplement: DataFrame) -> DataFrame:
     """People per square mile per trimmed state: 2010 population over land area, from one scan.
 
-    Population counts strictly written integers, land area decimal numbers;
-    repeated rows count again, as in the state population totals. States
-    without land area get a NULL density.
+    Each place counts once, with its largest strictly written population and its
+    largest land area. ``population`` is that of all places; area and density take
+    only places that report both, so people and area belong together. Without such a
+    place they are NULL. A place's state is the largest of its trimmed spellings.
     """
     code = F.col("Variable_Code")
     rows = supplement.where(code.isin(CENSUS_2010, LAND_AREA) & F.col("State").isNotNull()).select(
+        "FIPS",
         trim_control("State").alias("State"),
         F.when(code == CENSUS_2010, strict_int("Value").cast("bigint")).alias("people"),
         F.when(code == LAND_AREA, decimal_as_double("Value")).alias("area"),
     )
-    totals = rows.groupBy("State").agg(F.sum("people").alias("population"), F.sum("area").alias("land_area_sqmi"))
+    places = rows.groupBy("FIPS").agg(F.max("State").alias("State"), F.max("people").alias("people"), F.max("area").alias("area"))
+    both = F.col("people").isNotNull() & (F.col("area") > 0)
+    totals = places.groupBy("State").agg(
+        F.sum("people").alias("population"),
+        F.sum(F.when(both, F.col("area"))).alias("land_area_sqmi"),
+        F.sum(F.when(both, F.col("people"))).cast("double").alias("_people"),
+    )
     totals = totals.where(F.col("population").isNotNull())
-    density = F.try_divide(F.col("population").cast("double"), F.when(F.col("land_area_sqmi") > 0, F.col("land_area_sqmi")))
+    density = F.try_divide("_people", "land_area_sqmi")
     return totals.select("State", "population", "land_area_sqmi", density.alias("people_per_sqmi"))
 
 
 STATE_POPULATION_DENSITY_SQL = f"""
 WITH r AS (
-  SELECT {trim_control_sql('State')} AS State,
+  SELECT FIPS, {trim_control_sql('State')} AS State,
          CASE WHEN Variable_Code = '2010_Census_Population' THEN CAST({strict_int_sql('Value')} AS BIGINT) END AS people,
          CASE WHEN Variable_Code = 'Land_Area_SqMi' THEN {decimal_sql('Value')} END AS area
   FROM supplement_values
   WHERE Variable_Code IN ('2010_Census_Population', 'Land_Area_SqMi') AND State IS NOT NULL
+), p AS (
+  SELECT max(State) AS State, max(people) AS people, max(area) AS area FROM r GROUP BY FIPS
 ), t AS (
-  SELECT State, CAST(sum(people) AS BIGINT) AS population, sum(area) AS land_area_sqmi FROM r GROUP BY State
+  SELECT State, CAST(sum(people) AS BIGINT) AS population,
+         sum(area) FILTER (people IS NOT NULL AND area > 0) AS land_area_sqmi,
+         sum(people) FILTER (area > 0) AS people_with_area
+  FROM p GROUP BY State
 )
-SELECT State, population, land_area_sqmi,
-       CAST(population AS DOUBLE) / CASE WHEN land_area_sqmi > 0 THEN land_area_sqmi END AS people_per_sqmi
+SELECT State, population, land_area_sqmi, CAST(people_with_area AS DOUBLE) / land_area_sqmi AS people_per_sqmi
 FROM t WHERE population IS NOT NULL"""
 
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyscope.functions import decimal_as_double, decimal_as_float, trim_spaces
+from countyscope.functions import decimal_as_double, decimal_as_float, trim_control, trim_spaces
 from countyscope.operators.aggregates import sum_per_distinct
 from countyscope.operators.compare import change, pair_periods, top_k
 from countyscope.plans.sqltext import decimal_sql, trim_spaces_sql
@@ -286,9 +286,9 @@ ORDER BY change DESC, FIPS LIMIT 10"""
 # --- spread of place-level changes -------------------------------------------
 
 
-def county_change_quantiles(values: DataFrame, before: str = GROCERY_2011, after: str = GROCERY_2016,
-                            accuracy: int = 10000) -> DataFrame:
-    """Quartiles of the place-level change per space-trimmed state: is a state's change broad or narrow?
+def approx_county_change_quantiles(values: DataFrame, before: str = GROCERY_2011, after: str = GROCERY_2016,
+                                   accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of the place-level change per trimmed state: is a state's change broad or narrow?
 
     A place is a (state, FIPS) pair with a mean for both codes; its change is
     the later mean minus the earlier one. Quartiles come from
@@ -297,7 +297,7 @@ def county_change_quantiles(values: DataFrame, before: str = GROCERY_2011, after
     returns values that occur in the data.
     """
     rows = _two_codes(values, before, after).select(
-        trim_spaces("State").alias("State"), "FIPS", "Variable_Code", decimal_as_double("Value").alias("v")
+        trim_control("State").alias("State"), "FIPS", "Variable_Code", decimal_as_double("Value").alias("v")
     )
     code, v = F.col("Variable_Code"), F.col("v")
     places = rows.groupBy("State", "FIPS").agg(

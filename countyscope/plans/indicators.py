@@ -188,16 +188,17 @@ def state_indicator_rank(values: DataFrame) -> DataFrame:
 
     The window runs over the per-(state, code) means, so each window
     partition holds at most one row per state, however large the table.
-    States without a numeric value for a code are not ranked for it.
+    States without a numeric value for a code are not ranked for it. Spellings
+    of a state that differ in padding, tabs included, are one state.
     """
-    means = state_variable_means(values).where(F.col("mean").isNotNull())
+    means = state_variable_means(values.withColumn("State", trim_control("State"))).where(F.col("mean").isNotNull())
     by_code = Window.partitionBy("Variable_Code").orderBy(F.col("mean").desc())
     return means.select("Variable_Code", "State", "mean", F.rank().over(by_code).alias("rank"))
 
 
 STATE_INDICATOR_RANK_SQL = f"""
 WITH m AS (
-  SELECT {trim_spaces_sql('State')} AS State, Variable_Code, avg({decimal_sql('Value')}) AS mean
+  SELECT {trim_control_sql('State')} AS State, Variable_Code, avg({decimal_sql('Value')}) AS mean
   FROM county_values WHERE State IS NOT NULL AND Variable_Code IS NOT NULL GROUP BY 1, 2
 )
 SELECT Variable_Code, State, mean, rank() OVER (PARTITION BY Variable_Code ORDER BY mean DESC) AS rank

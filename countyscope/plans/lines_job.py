@@ -115,6 +115,25 @@ def _tab_pairs(lines: DataFrame) -> DataFrame:
     ).where(F.col("value").isNotNull())
 
 
+def _own_pairs(lines: DataFrame) -> DataFrame:
+    """Lines that this job wrote itself, split at the last tab: a state may hold tabs."""
+    value = F.substring_index("line", "\t", -1)
+    key = F.substring(F.col("line"), F.lit(1), F.length("line") - F.length(value) - 1)
+    return lines.select(key.alias("key"), value.try_cast("double").alias("value"))
+
+
+def read_own_means(lines: DataFrame) -> DataFrame:
+    """Means files of stage 1 to (State, code, mean); codes hold no colon, so a state may hold some."""
+    code = F.substring_index("key", ":", -1)
+    state = F.substring(F.col("key"), F.lit(1), F.length("key") - F.length(code) - 1)
+    return _own_pairs(lines).select(state.alias("State"), code.alias("code"), F.col("value").alias("mean"))
+
+
+def read_own_top(lines: DataFrame) -> DataFrame:
+    """The file of stage 2 to (State, Change)."""
+    return _own_pairs(lines).select(F.col("key").alias("State"), F.col("value").alias("Change"))
+
+
 def read_means(lines: DataFrame) -> DataFrame:
     """``State:code<TAB>mean`` lines to (State, code, mean); the largest mean when a pair repeats."""
     pairs = _tab_pairs(lines).where(F.col("n_parts") >= 2)
@@ -143,16 +162,16 @@ def paired_means(means: DataFrame) -> DataFrame:
 # --- stage 2 ------------------------------------------------------------------------
 
 
-def top_change_from_means(means_lines: DataFrame, k: int = 3) -> DataFrame:
+def top_change_from_means(means_lines: DataFrame, k: int = 3, read=read_means) -> DataFrame:
     """The k states with the largest change of their means files, smallest change first."""
-    pairs = paired_means(read_means(means_lines))
+    pairs = paired_means(read(means_lines))
     changes = pairs.select("State", (F.col(COL_2016) - F.col(COL_2011)).alias("change"))
     return top_k(changes, "change", k, "State").orderBy(F.col("change").asc(), F.col("State").asc())
 
 
-def write_top_changes(means_lines: DataFrame, out_dir: str, k: int = 3) -> None:
+def write_top_changes(means_lines: DataFrame, out_dir: str, k: int = 3, read=read_means) -> None:
     """Stage 2: write headerless ``State<TAB>change`` files; fails if ``out_dir`` exists."""
-    write_delimited(top_change_from_means(means_lines, k), out_dir, ["State", "change"])
+    write_delimited(top_change_from_means(means_lines, k, read), out_dir, ["State", "change"])
 
 
 _MEANS_CTE = f"""
@@ -185,18 +204,18 @@ SELECT * FROM (
 
 
 def compare_from_results(means_lines: DataFrame, top_lines: DataFrame) -> DataFrame:
-    """Join the means files and the top file by state: 2011 mean, 2016 mean and the top file's change.
+    """Join the means files and the top file by state: 2011 mean, 2016 mean and the top file's change."""
+    return _compared(read_means(means_lines), read_top(top_lines))
 
-    The top side holds at most k states, so it is broadcast.
-    """
-    pairs = paired_means(read_means(means_lines))
-    joined = join_top_keys(pairs, read_top(top_lines), "State")
+
+def _compared(means: DataFrame, top: DataFrame) -> DataFrame:
+    joined = join_top_keys(paired_means(means), top, "State")
     return joined.select("State", COL_2011, COL_2016, "Change").orderBy("State")
 
 
-def write_comparison(means_lines: DataFrame, top_lines: DataFrame, out_dir: str) -> None:
+def write_comparison(means: DataFrame, top: DataFrame, out_dir: str) -> None:
     """Stage 3: write ``State<TAB>2011<TAB>2016<TAB>change`` files; fails if ``out_dir`` exists."""
-    write_delimited(compare_from_results(means_lines, top_lines), out_dir, ["State", COL_2011, COL_2016, "Change"])
+    write_delimited(_compared(means, top), out_dir, ["State", COL_2011, COL_2016, "Change"])
 
 
 COMPARE_FROM_RESULT_FILES_SQL = (
@@ -232,8 +251,8 @@ def run_three_stage_job(spark: SparkSession, lines: DataFrame, out_dir: str, k:
         report = pool.submit(rejected_county_lines(lines).write.mode("errorifexists").parquet, paths["rejected"])
         write_grocery_means(lines, paths["means"])
         means_lines = scan_text_lines(spark, paths["means"])
-        write_top_changes(means_lines, paths["top"], k)
-        write_comparison(means_lines, scan_text_lines(spark, paths["top"]), paths["compare"])
+        write_top_changes(means_lines, paths["top"], k, read_own_means)
+        write_comparison(read_own_means(means_lines), read_own_top(scan_text_lines(spark, paths["top"])), paths["compare"])
         report.result()
     return paths
 
