@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import exposure, grocery, indicators, ingest, lines_job, population
+from countyscope.plans import exposure, grocery, indicators, ingest, lines_job, population, reports
 from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import (
     COUNTY_VALUE_LINES,
@@ -289,3 +289,16 @@ def state_indicator_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_county_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of the place-level grocery change per state."""
     return grocery.approx_county_change_quantiles(_values(spark, data_dir))
+
+
+# --- reports over two tables ------------------------------------------------------------
+
+
+def grocery_change_by_county_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of grocery stores per 1000 people for metro and non-metro places."""
+    return reports.grocery_change_by_county_type(_values(spark, data_dir), read_table(spark, data_dir, "county_types"))
+
+
+def check_saved_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved state populations against totals recomputed from the raw lines."""
+    return reports.compare_populations(load_population_results(spark, data_dir), state_population_job(spark, data_dir))

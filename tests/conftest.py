@@ -63,7 +63,7 @@ def assert_rows_match(got, expected, ordered: bool = False, rel: float = 1e-9):
 
 
 def duckdb_over(data_dir: str, tables=("county_values", "supplement_values", "county_value_lines",
-                                      "supplement_lines", "result_lines")):
+                                      "supplement_lines", "result_lines", "county_types")):
     """A DuckDB connection with the stored tables of ``data_dir`` as views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
