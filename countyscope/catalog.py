@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import exposure, grocery, indicators, ingest, lines_job, population, reports
+from countyscope.plans import deliveries, exposure, grocery, indicators, ingest, lines_job, places, population, reports
 from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import (
     COUNTY_VALUE_LINES,
@@ -302,3 +302,44 @@ def grocery_change_by_county_type(spark: SparkSession, data_dir: str) -> DataFra
 def check_saved_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved state populations against totals recomputed from the raw lines."""
     return reports.compare_populations(load_population_results(spark, data_dir), state_population_job(spark, data_dir))
+
+
+def per_capita_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published rates per 1000 people against those recomputed from counts and population."""
+    return places.per_capita_rate_audit(_values(spark, data_dir), read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
+# --- indicators side by side per place ----------------------------------------------------
+
+
+def indicator_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of every two indicators across places."""
+    return places.indicator_correlations(_values(spark, data_dir))
+
+
+def underserved_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places above their state's mean in both low access to stores and poverty."""
+    return places.underserved_places(_values(spark, data_dir))
+
+
+def obesity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How adult obesity goes with stores, recreation, store access, poverty and income."""
+    return places.linear_drivers(_values(spark, data_dir))
+
+
+# --- all deliveries together --------------------------------------------------------------
+
+
+def county_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value a place had for a code and when, written as a table."""
+    out = new_run_dir(spark, "county_value_history")
+    deliveries.value_history(read_table(spark, data_dir, COUNTY_VALUE_LINES)).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def state_report_from_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population, low access, grocery stores and their change per state, from the raw lines of both file families."""
+    out = new_run_dir(spark, "state_report_from_deliveries")
+    return deliveries.write_state_report(
+        read_table(spark, data_dir, COUNTY_VALUE_LINES), read_table(spark, data_dir, SUPPLEMENT_LINES), out
+    )
