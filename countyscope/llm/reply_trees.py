@@ -92,14 +92,11 @@ def format_reply_trees(nodes: DataFrame, best: int = 1) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "node"))
     chosen = leaves.select("tree", "node", (F.col("score") / F.col("turns")).alias("score")).withColumn("rank", rank).where(F.col("rank") <= best)
 
-    path = chosen.select("tree", F.col("node").alias("leaf"), "score", "node", F.lit(0).cast("long").alias("above"))
-    for k, level in enumerate(levels):
-        both = F.array(F.struct("node", "above"), F.struct(F.col("up").alias("node"), (F.col("above") + 2**k).alias("above")))
-        path = (
-            path.join(level, ["tree", "node"], "left")
-            .select("tree", "leaf", "score", F.explode(F.when(F.col("up").isNull(), F.slice(both, 1, 1)).otherwise(both)).alias("at"))
-            .select("tree", "leaf", "score", "at.*")
-        )
+    # The longest jumps come first, so a path's turns double with every join and short paths stay short until the last ones.
+    path = steps.save(chosen.select("tree", F.col("node").alias("leaf"), "score", "node", F.lit(0).cast("long").alias("above")), "path")
+    for k, level in reversed(list(enumerate(levels))):
+        jumped = path.join(level, ["tree", "node"]).select("tree", "leaf", "score", F.col("up").alias("node"), (F.col("above") + 2**k).alias("above"))
+        path = path.unionByName(steps.save(jumped, "path"))
     role = F.replace(escape(F.col("role")), F.lit("\n"), F.lit("<\\n"))
     head = F.concat(F.lit(TURN_START), role, F.lit("\n"))
     learned = F.col("role") == LEARNED_ROLE
