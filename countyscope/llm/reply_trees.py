@@ -37,25 +37,28 @@ def _branches(nodes: DataFrame, steps: Steps) -> tuple[list[DataFrame], DataFram
     at = steps.save(
         at.select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).cast("long").alias("turns")), "above"
     )
-    levels = []
+    levels, finished = [], at.where("up IS NULL")
     for _ in range(at.count().bit_length() + 1):
-        if at.where(F.col("up").isNotNull()).isEmpty():
+        # Only turns that have not reached their root go on.
+        going = at.where("up IS NOT NULL")
+        if going.isEmpty():
             break
-        levels.append(at.where(F.col("up").isNotNull()).select("tree", "node", "up"))
-        higher = at.select(
+        levels.append(going.select("tree", "node", "up"))
+        higher = going.unionByName(finished).select(
             "tree", F.col("node").alias("up"), F.col("up").alias("next"), F.col("score").alias("more"), F.col("turns").alias("further")
         )
         at = steps.save(
-            at.join(higher, ["tree", "up"], "left").select(
+            going.join(higher, ["tree", "up"]).select(
                 "tree",
                 "node",
                 F.col("next").alias("up"),
-                (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-                (F.col("turns") + F.coalesce("further", F.lit(0))).alias("turns"),
+                (F.col("score") + F.col("more")).alias("score"),
+                (F.col("turns") + F.col("further")).alias("turns"),
             ),
             "above",
         )
-    return levels, at.where(F.col("up").isNull())
+        finished = finished.unionByName(at.where("up IS NULL"))
+    return levels, finished
 
 
 def format_reply_trees(nodes: DataFrame, best: int = 1) -> DataFrame:
