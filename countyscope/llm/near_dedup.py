@@ -151,7 +151,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     )
     plan = steps.save(sized.join(blocks, "cluster"), "clusters")
     bundles = 1 + int((plan.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS)
-    tiles = (
+    # Written, so that Spark knows their size: while it allows a broadcast, texts outside all clusters are not shuffled.
+    tiles = steps.save(
         plan.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
@@ -162,7 +163,8 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
             F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(F.col("cluster")).alias("home"),
             F.when(F.col("blocks") == 1, -1).otherwise(F.least("side", "other")).alias("low"),
             F.greatest("side", "other").alias("high"),
-        )
+        ),
+        "tiles",
     )
     wanted = texts.join(tiles, "id").dropDuplicates(["id", "cluster", "low", "high"])
     links = steps.save(wanted.groupBy("home", "low", "high").applyInArrow(_compare, "a long, b long"), "links")
