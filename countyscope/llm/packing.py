@@ -31,9 +31,9 @@ END_OF_DOCUMENT = 1
 # Cost of a piece of n tokens: n + n * n / QUADRATIC_FROM; there both parts are equal.
 QUADRATIC_FROM = 1024
 
-# Documents are packed together until they hold this many tokens (16 MB of ids).
-WINDOW_TOKENS = 1 << 22
-_CACHED_WORDS = 500_000
+# Documents are packed together until they hold this many tokens (4 MB of ids).
+WINDOW_TOKENS = 1 << 20
+_CACHED_WORDS = 400_000
 
 # How the vocabulary's tokenizer splits words, and the letter by which it writes each byte.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -57,7 +57,8 @@ class _WordEncoder(dict):
 
     Words of printable Latin characters are lower-cased and split here and only their
     parts go through the tokenizer's model, which is several times faster than its whole
-    chain of steps. All other words take the whole chain; both give the same ids.
+    chain of steps. All other words take the whole chain; both give the same ids, so
+    parts are kept among the words.
     """
 
     def __init__(self, vocabulary: str):
@@ -67,7 +68,6 @@ class _WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.model = self.tokenizer.model
-        self.parts: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         if not _LATIN.fullmatch(word) or "<|" in word:
@@ -75,23 +75,21 @@ class _WordEncoder(dict):
         else:
             low = word.lower()
             if low.isalpha():
-                ids = self.parts.get(low) or self._part(low)
+                ids = self.get(low) or self._part(low)
             else:
-                ids = b"".join([self.parts.get(p) or self._part(p) for p in _PARTS.findall(low)])
+                ids = b"".join([self.get(p) or self._part(p) for p in _PARTS.findall(low)])
         self[word] = ids
         return ids
 
     def _part(self, part: str) -> bytes:
         letters = part if part.isascii() else part.translate(_BYTE_LETTERS)
-        ids = self.parts[part] = _packed([t.id for t in self.model.tokenize(letters)])
+        ids = self[part] = _packed([t.id for t in self.model.tokenize(letters)])
         return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text."""
         if len(self) > _CACHED_WORDS:
             self.clear()
-        if len(self.parts) > _CACHED_WORDS:
-            self.parts.clear()
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
