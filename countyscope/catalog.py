@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import deliveries, exposure, grocery, indicators, ingest, lines_job, places, population, reports
+from countyscope.plans import deliveries, exposure, grocery, indicators, ingest, lines_job, loads, places, population, reports
 from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import (
     COUNTY_VALUE_LINES,
@@ -20,6 +20,7 @@ from countyscope.sources.tables import (
     SUPPLEMENT_VALUES,
     read_table,
 )
+from countyscope.sources.versions import VersionedTable
 from countyscope.sources.workspace import new_run_dir
 
 
@@ -343,3 +344,17 @@ def state_report_from_deliveries(spark: SparkSession, data_dir: str) -> DataFram
     return deliveries.write_state_report(
         read_table(spark, data_dir, COUNTY_VALUE_LINES), read_table(spark, data_dir, SUPPLEMENT_LINES), out
     )
+
+
+def apply_county_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each indicator file inserted into and changed in the current table, applied in order of arrival."""
+    table = VersionedTable(spark, new_run_dir(spark, "apply_county_deliveries"))
+    return loads.load_deliveries(read_table(spark, data_dir, COUNTY_VALUE_LINES), table)
+
+
+def state_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which file changed which state's mean share of people with low access to stores, from what to what."""
+    out = new_run_dir(spark, "state_figure_revisions")
+    table, figures = VersionedTable(spark, f"{out}/current"), VersionedTable(spark, f"{out}/figures")
+    loads.load_deliveries(read_table(spark, data_dir, COUNTY_VALUE_LINES), table)
+    return loads.revise_state_figures(table, figures)

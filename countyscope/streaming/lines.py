@@ -33,6 +33,7 @@ from countyscope.plans.ingest import parse_county_lines, state_indicator_mean_fr
 from countyscope.plans.lines_job import rejected_county_lines
 from countyscope.plans.population import population_by_state
 from countyscope.sources.tables import HEADER_LINE, LINES_SCHEMA
+from countyscope.sources.versions import VersionedTable
 
 
 def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
@@ -137,12 +138,13 @@ def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, c
     :func:`countyscope.plans.ingest.read_current`.
     """
     lines = read_line_stream(spark, landing_dir, files_per_batch)
+    table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The upsert reads the batch twice (touched buckets, then the merge); keep this one batch.
         batch.persist()
         try:
-            upsert_latest(batch.sparkSession, batch, table_dir)
+            upsert_latest(batch.sparkSession, batch, table)
         finally:
             batch.unpersist()
 
