@@ -1,11 +1,14 @@
-"""Run one job from the command line and write its result.
+"""Run one job from the command line and write its result, or store CSV files as the tables that jobs read.
 
+    python -m countyscope.cli load /downloads/atlas /data/atlas
+    python -m countyscope.cli load /downloads/supplement /data/atlas --table supplement_values
     spark-submit countyscope/cli.py top_change_distinct_county /data/atlas /data/out/top_change
     python -m countyscope.cli --list
 
 The result is written as Parquet to the output path (``--format csv`` writes
 CSV with a header); the write fails if the path exists unless ``--overwrite``
-is given. Without an output path the first rows are printed.
+is given. Without an output path the first rows are printed. ``load`` reads every file
+below its first folder; names may run over several lines inside quotes.
 """
 
 from __future__ import annotations
@@ -17,6 +20,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from countyscope import catalog
+from countyscope.plans.release import LINES_OF, store_release
+from countyscope.sources.tables import COUNTY_VALUES
 
 
 def jobs() -> dict:
@@ -28,7 +33,21 @@ def jobs() -> dict:
     }
 
 
+def load(argv: list[str]) -> int:
+    """Store a folder of CSV files as tables in a data folder."""
+    parser = argparse.ArgumentParser(prog="countyscope load", description=load.__doc__)
+    parser.add_argument("files", help="folder of indicator or supplemental CSV files, each with a header line")
+    parser.add_argument("data_dir", help="folder to store the tables in")
+    parser.add_argument("--table", default=COUNTY_VALUES, choices=sorted(LINES_OF), help="what the files hold")
+    args = parser.parse_args(argv)
+    store_release(SparkSession.builder.appName("countyscope-load").getOrCreate(), args.files, args.data_dir, args.table)
+    return 0
+
+
 def main(argv=None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["load"]:
+        return load(argv[1:])
     parser = argparse.ArgumentParser(description="Run a countyscope job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the tables as <name>.parquet")

@@ -35,7 +35,7 @@ from countyscope.operators.cleaning import rejected_records, rejection_reason
 from countyscope.operators.compare import join_top_keys, top_k
 from countyscope.plans.grocery import GROCERY_2011, GROCERY_2016
 from countyscope.plans.sqltext import decimal_sql, strict_int_sql, trim_control_sql
-from countyscope.sources.files import scan_text_lines, write_delimited
+from countyscope.sources.files import scan_text_lines, unescaped, write_delimited
 
 COL_2011 = "stores_per_1000_2011"
 COL_2016 = "stores_per_1000_2016"
@@ -119,7 +119,7 @@ def _own_pairs(lines: DataFrame) -> DataFrame:
     """Lines that this job wrote itself, split at the last tab: a state may hold tabs."""
     value = F.substring_index("line", "\t", -1)
     key = F.substring(F.col("line"), F.lit(1), F.length("line") - F.length(value) - 1)
-    return lines.select(key.alias("key"), value.try_cast("double").alias("value"))
+    return lines.select(unescaped(key).alias("key"), value.try_cast("double").alias("value"))
 
 
 def read_own_means(lines: DataFrame) -> DataFrame:
@@ -262,10 +262,10 @@ def read_comparison(spark: SparkSession, path: str) -> DataFrame:
 
     A line splits at its last three tabs, so a state holding a tab stays whole.
     """
-    pattern = r"^(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)$"
-    lines = spark.read.text(path)
+    pattern = r"(?s)^(.*)\t([^\t]*)\t([^\t]*)\t([^\t]*)$"
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
-        F.regexp_extract("value", pattern, 1).alias("State"),
+        unescaped(F.regexp_extract("value", pattern, 1)).alias("State"),
         F.regexp_extract("value", pattern, 2).try_cast("double").alias(COL_2011),
         F.regexp_extract("value", pattern, 3).try_cast("double").alias(COL_2016),
         F.regexp_extract("value", pattern, 4).try_cast("double").alias("Change"),

@@ -8,13 +8,12 @@ write fails when the folder already exists.
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyscope.functions.columns import as_col
 from countyscope.sources.tables import INDICATOR_SCHEMA
+from countyscope.sources.text_files import placed_lines
 
 
 def scan_csv(spark: SparkSession, path: str, schema=INDICATOR_SCHEMA) -> DataFrame:
@@ -39,22 +38,30 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``file`` is the path relative to ``path`` when the line comes from a
     folder, so that result files are addressed as ``means/part-r-00000``.
+    Only a line feed ends a line.
     """
-    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path.rstrip("/")).lstrip("/")
-    lines = spark.read.option("recursiveFileLookup", True).text(path).select(
-        F.col("_metadata.file_path").alias("_abs"), F.col("value").alias("line")
-    )
-    rel = F.regexp_replace(F.col("_abs"), "^.*?" + re.escape(root) + "/", "")
-    return lines.select(rel.alias("file"), "line")
+    return placed_lines(spark, path).select("file", "line")
+
+
+def _escaped(value: Column) -> Column:
+    """A text on one line: backslashes doubled and line feeds written as backslash and n."""
+    return F.replace(F.replace(value, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n"))
+
+
+def unescaped(value: Column) -> Column:
+    """The text that :func:`write_delimited` wrote."""
+    parts = F.transform(F.split(value, r"\\\\", -1), lambda part: F.replace(part, F.lit("\\n"), F.lit("\n")))
+    return F.when(F.instr(value, "\\") > 0, F.array_join(parts, "\\")).otherwise(value)
 
 
 def write_delimited(df: DataFrame, path: str, columns: list, sep: str = "\t") -> None:
     """Write headerless delimited text files; fail if ``path`` already exists.
 
     Values are written as Spark renders them as text (doubles round-trip
-    exactly); NULL becomes an empty field.
+    exactly); NULL becomes an empty field. A line feed, which would end the
+    line, is written as a backslash and n, and a backslash as two.
     """
-    parts = [F.coalesce(as_col(c).cast("string"), F.lit("")) for c in columns]
+    parts = [F.coalesce(_escaped(as_col(c).cast("string")), F.lit("")) for c in columns]
     df.select(F.concat_ws(sep, *parts).alias("value")).write.mode("errorifexists").text(path)
 
 
@@ -65,9 +72,9 @@ def read_key_value(spark: SparkSession, path: str, key: str = "key", value: str
     The line splits at its *last* separator, so a key may itself hold the
     separator (a state code padded with a tab keeps it).
     """
-    pattern = r"^(.*)" + sep + "([^" + sep + "]*)$"
-    lines = spark.read.text(path)
+    pattern = r"(?s)^(.*)" + sep + "([^" + sep + "]*)$"
+    lines = spark.read.option("lineSep", "\n").text(path)
     return lines.select(
-        F.regexp_extract("value", pattern, 1).alias(key),
+        unescaped(F.regexp_extract("value", pattern, 1)).alias(key),
         F.regexp_extract("value", pattern, 2).try_cast(value_type).alias(value),
     )
