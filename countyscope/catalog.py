@@ -10,7 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyscope.plans import deliveries, exposure, grocery, indicators, ingest, lines_job, loads, places, population, reports
+from countyscope.plans import (
+    complete,
+    deliveries,
+    exposure,
+    grocery,
+    indicators,
+    ingest,
+    lines_job,
+    loads,
+    names,
+    places,
+    population,
+    reports,
+)
 from countyscope.sources.files import read_key_value
 from countyscope.sources.tables import (
     COUNTY_VALUE_LINES,
@@ -358,3 +371,16 @@ def state_figure_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     table, figures = VersionedTable(spark, f"{out}/current"), VersionedTable(spark, f"{out}/figures")
     loads.load_deliveries(read_table(spark, data_dir, COUNTY_VALUE_LINES), table)
     return loads.revise_state_figures(table, figures)
+
+
+# --- gaps and misspellings ------------------------------------------------------------------
+
+
+def complete_county_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place with every indicator, blanks filled with its state's median, stored by state."""
+    return complete.write_complete_table(_values(spark, data_dir), new_run_dir(spark, "complete_county_table"))
+
+
+def similar_county_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearly equal county names within a state, with how often they are used and how many places they share."""
+    return names.similar_county_names(_values(spark, data_dir))

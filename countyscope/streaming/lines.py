@@ -14,6 +14,9 @@ counted twice.
   snapshots stay small however many lines arrive.
 * Row-level outputs (quarantined lines, ingested rows) are appended with the
   file sink, which commits each batch exactly once.
+* People with low access to stores per place join two families of files. Both
+  streams feed one aggregate that keeps the latest line of either for each place,
+  so it doesn't matter which runs ahead.
 * The latest value per place and code is merged into a bucketed, versioned
   table after every batch; the latest-wins merge gives the same table when a
   batch is replayed, so a restart never changes the result.
@@ -26,9 +29,12 @@ from __future__ import annotations
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from countyscope.functions import decimal_as_double, strict_int
+from countyscope.plans.exposure import CENSUS_2010, LOW_ACCESS_2015
 from countyscope.plans.ingest import parse_county_lines, state_indicator_mean_from_lines, upsert_latest
 from countyscope.plans.lines_job import rejected_county_lines
 from countyscope.plans.population import population_by_state
@@ -155,3 +161,75 @@ def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, c
         .foreachBatch(merge)
     )
     return _trigger(writer, available_now, interval).start()
+
+
+# --- two families of files joined per place ------------------------------------------------
+
+
+LOW_ACCESS_PEOPLE = "FIPS string, population long, share double, people double, as_of timestamp"
+
+
+def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -> DataFrame:
+    """One row per place with lines of both: people with low access to stores from its latest share and population.
+
+    Works on tables and on streams. An aggregate holds one row per place, however many
+    lines arrive, and rows of either side may come first. Figures are NULL while one is
+    missing or the latest is unreadable.
+    """
+    people, percent = strict_int("Value").cast("long"), decimal_as_double("Value")
+
+    def side(lines: DataFrame, code: str, share: Column, population: Column) -> DataFrame:
+        rows = parse_county_lines(lines).where((F.col("Variable_Code") == code) & F.col("FIPS").isNotNull())
+        order = F.struct("landed_at", "file", "line_no")
+        return rows.select("FIPS", share.alias("share"), population.alias("population"), order.alias("order"), F.lit(code).alias("code"))
+
+    none = F.lit(None)
+    both = side(indicator_lines, LOW_ACCESS_2015, percent, none.cast("long")).unionByName(
+        side(supplement_lines, CENSUS_2010, none.cast("double"), F.when(people > 0, people))
+    )
+    latest = lambda code, value: F.max(F.when(F.col("code") == code, F.struct("order", value)))
+    places = both.groupBy("FIPS").agg(latest(LOW_ACCESS_2015, "share").alias("a"), latest(CENSUS_2010, "population").alias("p"))
+    return places.select(
+        "FIPS",
+        F.col("p.population"),
+        F.col("a.share"),
+        (F.col("p.population") * F.col("a.share") / 100).alias("people"),
+        F.greatest("a.order.landed_at", "p.order.landed_at").alias("as_of"),
+    )
+
+
+def start_low_access_people(spark: SparkSession, indicator_dir: str, supplement_dir: str, table_dir: str, checkpoint_dir: str,
+                            files_per_batch: int = 8, available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+    """Keep the people with low access to stores per place current while files of both families arrive.
+
+    Every batch publishes its updated places together with its number, so that a batch
+    replayed after a restart is not applied again. Read them with :func:`read_low_access_people`.
+    """
+    table = VersionedTable(spark, table_dir)
+
+    def publish(updated: DataFrame, batch_id: int) -> None:
+        version = table.newest()
+        if batch_id <= version.facts.get("batch", -1):
+            return
+        folder = table.new_folder()
+        updated.write.parquet(f"{table_dir}/{folder}/updated")
+        updated = spark.read.schema(LOW_ACCESS_PEOPLE).parquet(f"{table_dir}/{folder}/updated")
+        kept = table.read(version, "places", LOW_ACCESS_PEOPLE).join(updated, "FIPS", "left_anti")
+        kept.unionByName(updated.where("people IS NOT NULL")).write.parquet(f"{table_dir}/{folder}/places")
+        table.publish(version, {"places": {"all": f"{folder}/places"}}, batch=batch_id)
+        table.clean_up()
+
+    lines = (read_line_stream(spark, folder, files_per_batch) for folder in (indicator_dir, supplement_dir))
+    writer = (
+        low_access_people(*lines).writeStream.queryName("low_access_people")
+        .outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(publish)
+    )
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_low_access_people(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The places of the newest published batch that have both figures."""
+    table = VersionedTable(spark, table_dir)
+    return table.read(table.newest(), "places", LOW_ACCESS_PEOPLE)

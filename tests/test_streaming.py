@@ -111,3 +111,28 @@ def test_latest_values_stream_matches_batch_and_survives_restart(spark, landing,
     expected = ingest_plans.latest_value_per_county(_all_lines(spark, files)).collect()
     assert_rows_match(got, expected)
     assert {r["FIPS"]: r["Value"] for r in got} == {"09001": "5", "09003": "2"}
+
+
+def test_low_access_people_follow_both_streams(spark, landing, scratch):
+    # Made-up deliveries; the population of a place may come before or after its share.
+    share = lambda *rows: "\n".join([HEADER_LINE, *(f"{f},AA,x,PCT_LACCESS_POP15,{v}" for f, v in rows)])
+    people = lambda *rows: "\n".join([HEADER_LINE, *(f"{f},AA,x,2010_Census_Population,{v}" for f, v in rows)])
+    other = f"{landing}-supplement"
+    os.makedirs(other)
+    _deliver(spark, landing, "s1.csv", share(("1", " 50 "), ("2", "10"), ("3", "7")), 0)
+    _deliver(spark, other, "p1.csv", people(("2", "200"), ("4", "9"), ("3", "12.0")), 1)
+    run = lambda: streams.start_low_access_people(
+        spark, landing, other, f"{scratch}/people", f"{scratch}/ckpt-people", files_per_batch=1, available_now=True
+    ).awaitTermination()
+    read = lambda: {r["FIPS"]: (r["population"], r["share"], r["people"]) for r in streams.read_low_access_people(spark, f"{scratch}/people").collect()}
+    run()
+    assert read() == {"2": (200, 10.0, 20.0)}
+    # The latest value of place 2 is blank, which does not bring back the older one.
+    _deliver(spark, landing, "s2.csv", share(("2", ""), ("4", "100")), 2)
+    _deliver(spark, other, "p2.csv", people(("1", "+10"), ("3", "100")), 3)
+    run()
+    run()
+    expected = {"1": (10, 50.0, 5.0), "3": (100, 7.0, 7.0), "4": (9, 100.0, 9.0)}
+    assert read() == expected
+    batch = streams.low_access_people(*(spark.read.schema(streams.LINES_SCHEMA).parquet(d) for d in (landing, other))).where("people IS NOT NULL")
+    assert_rows_match(batch.collect(), streams.read_low_access_people(spark, f"{scratch}/people").collect())
