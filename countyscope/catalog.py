@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countyscope.plans import (
+    certainty,
     complete,
     deliveries,
     exposure,
     grocery,
+    income,
     indicators,
     ingest,
     lines_job,
@@ -341,6 +343,16 @@ def obesity_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.linear_drivers(_values(spark, data_dir))
 
 
+def top_change_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain each state's grocery gain is, and its chance to be among the three largest."""
+    return certainty.change_certainty(_values(spark, data_dir))
+
+
+def access_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether low access to stores falls on poorer or richer places, per state and overall."""
+    return income.access_by_income(_values(spark, data_dir), read_table(spark, data_dir, SUPPLEMENT_VALUES))
+
+
 # --- all deliveries together --------------------------------------------------------------
 
 

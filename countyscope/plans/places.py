@@ -35,6 +35,13 @@ def place_figures(values: DataFrame, codes: list[str]) -> DataFrame:
     return rows.groupBy("FIPS").agg(*(_figure(code).alias(code) for code in codes))
 
 
+def place_figures_with_state(values: DataFrame, codes: list[str]) -> DataFrame:
+    """:func:`place_figures` with the place's state, the smallest of its trimmed spellings; places without one are left out."""
+    rows = values.where(F.col("Variable_Code").isin(codes))
+    figures = rows.groupBy("FIPS").agg(F.min(trim_control("State")).alias("State"), *(_figure(code).alias(code) for code in codes))
+    return figures.where("State IS NOT NULL")
+
+
 def indicator_correlations(values: DataFrame) -> DataFrame:
     """Pearson correlation of every two codes over the places that have both.
 
