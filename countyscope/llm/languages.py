@@ -15,23 +15,24 @@ from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countyscope.llm.tables import Steps, sample_by_hash
+from countyscope.llm.tables import Steps
 from countyscope.llm.words import fold, slices_by_bytes, utf8_buffers
 from countyscope.sources.tables import read_table
 
 TRIGRAM_BITS = 15
-# Trigrams are counted on at most this many texts of known language, and for at most so many languages.
-TRAINING_ROWS, MOST_LANGUAGES = 4000, 200
+# Trigrams are counted on at most this many texts of each language.
+TRAINING_ROWS = 1000
 # Neighbouring trigrams share bytes, so each counts as a third of an observation.
 TEXT_WEIGHT = 1 / 3
 # Observations that the next wider level is worth when shares of a host, domain or suffix are estimated.
 PRIOR_WEIGHT = 5.0
 
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.DOTALL | re.IGNORECASE)
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.IGNORECASE)
+# Each alternative runs to the end of the page where it is never closed, as browsers read it, so one pass is enough.
+_HIDDEN = re.compile(r"<(script|style)\b.*?(?:</\1\s*>|\Z)|<!--.*?(?:-->|\Z)|<(?=[a-z/!?])[^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
+_HTML_TAG, _LANG = re.compile(r"<html\b[^>]*", re.IGNORECASE), re.compile(r"\blang\s*=\s*[\"']?([A-Za-z]{2,3})", re.IGNORECASE)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -47,9 +48,16 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages in order and the log-likelihood of every trigram in each."""
+    """Languages in order and the log-likelihood of every trigram in each.
+
+    The texts of a language are those with the smallest hashes of their ids, the same in
+    every run. Spark drops the others before it shuffles, so a frequent language costs no more.
+    """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    texts = sample_by_hash(known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")), "id", TRAINING_ROWS)
+    first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    keys = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("at", F.row_number().over(first))
+    chosen = keys.where(F.col("at") <= TRAINING_ROWS).select("id", "lang")
+    texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(chosen, ["id", "lang"], "left_semi")
 
     def count(table: pa.Table) -> pa.Table:
         total = np.zeros(1 << TRIGRAM_BITS, dtype=np.int64)
@@ -58,7 +66,7 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 total += np.bincount(_trigrams(part.column("text"))[0], minlength=1 << TRIGRAM_BITS)
         return pa.table({"lang": table.column("lang").slice(0, 1), "counts": pa.array([total.tolist()], pa.list_(pa.int64()))})
 
-    found = sorted(texts.groupBy("lang").applyInArrow(count, "lang string, counts array<long>").limit(MOST_LANGUAGES).collect())
+    found = sorted(texts.groupBy("lang").applyInArrow(count, "lang string, counts array<long>").collect())
     counts = np.array([row.counts for row in found], dtype=np.float64).reshape(len(found), 1 << TRIGRAM_BITS) + 0.5
     return [row.lang for row in found], np.log(counts / counts.sum(axis=1, keepdims=True))
 
@@ -68,6 +76,13 @@ def visible_text(html: str) -> str:
     return _HIDDEN.sub(" ", html)
 
 
+def declared_language(html: str | None) -> str | None:
+    """The language code in the lang attribute of the page's first html tag, in small letters."""
+    tag = _HTML_TAG.search(html or "")
+    found = tag and _LANG.search(tag[0])
+    return found[1].lower() if found else None
+
+
 def _address(url: str | None) -> tuple[str | None, str | None, str | None]:
     """Host, domain (its last two parts) and suffix of an address; an address without host counts as a host itself."""
     try:
@@ -95,7 +110,7 @@ def identify_languages(pages: DataFrame, model: tuple[list[str], np.ndarray]) ->
             for part in (p for h in slices_by_bytes(batch, "html") for p in slices_by_bytes(h, "text")):
                 html = part.column("html").to_pylist()
                 texts = pa.array([t if h is None else visible_text(h) for h, t in zip(html, part.column("text").to_pylist())], pa.string())
-                declared = [h and (m := _DECLARED.search(h)) and codes.get(m[1].lower()) for h in html]
+                declared = [codes.get(declared_language(h)) for h in html]
                 trigrams, owner = _trigrams(texts)
                 scores = np.stack([np.bincount(owner, row[trigrams], len(texts)) for row in likelihood], axis=1) * TEXT_WEIGHT
                 host, domain, suffix = zip(*map(_address, part.column("url").to_pylist()))
@@ -103,7 +118,7 @@ def identify_languages(pages: DataFrame, model: tuple[list[str], np.ndarray]) ->
                     [
                         part.column("id"),
                         *(pa.array(x, pa.string()) for x in (host, domain, suffix)),
-                        pa.array([d if isinstance(d, int) else None for d in declared], pa.int32()),
+                        pa.array(declared, pa.int32()),
                         pa.array(np.where(scores.any(axis=1), scores.argmax(axis=1), -1).astype(np.int32)),
                         pa.array(list(scores - scores.max(axis=1, keepdims=True)), pa.list_(pa.float64())),
                     ],

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from countyscope.llm.components import connected_components
 from countyscope.llm.tables import Steps
-from countyscope.llm.weighted_minhash import SLOTS, bag_counts, signatures
+from countyscope.llm.weighted_minhash import bag_counts, signatures
 from countyscope.llm.words import mix, shingle_hashes, slices_by_bytes, word_hashes
 from countyscope.sources.tables import read_table
 
@@ -183,10 +183,22 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents that ``near_duplicate_classes`` keeps, with all their columns; of rows with one id, one stays."""
-    kept = near_duplicate_classes(docs, id_col, text_col).where("kept").select(F.col(id_col).alias("kept_id")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("kept_id"))
-    return rows.join(kept, "kept_id").dropDuplicates(["kept_id"]).select("row.*")
+    """One document of each class of near-duplicates, with all its columns: that of the smallest id.
+
+    Of rows with equal ids and texts, one stays. Rows without an id, and different texts
+    that share one, are told apart by hashes, so that no text is lost; such a row may stay
+    in place of one with a smaller id.
+    """
+    steps = Steps(docs, "keep-one")
+    # Written, so that Spark knows that this list is short, as it nearly always is.
+    ids = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
+    ids = ids.where("id IS NOT NULL").groupBy("id").agg((F.min("text") < F.max("text")).alias("shared"))
+    shared = steps.save(ids.where("shared"), "shared-ids")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(shared, "id", "left")
+    key = F.when(F.col("id").isNull() | F.col("shared"), F.xxhash64("id", "text")).otherwise(F.col("id"))
+    rows = rows.select("row", "text", key.alias("key"))
+    kept = near_duplicate_classes(rows, "key", "text").where("kept").select("key").distinct()
+    return rows.drop("text").join(kept, "key").dropDuplicates(["key"]).select("row.*")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,17 +71,17 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
     """Write a record for every page (``page_id``, ``url``, ``html``) into archives in a new folder.
 
     Of pages with equal contents of at least ``least_bytes`` bytes, the one with the
-    largest id is stored and the others refer to it. Null html is an empty page, and a
+    largest id is stored and the others refer to it, also where pages share an id. Null html is an empty page, and a
     page without url has no target address. Other columns are not read. Each task
     writes one archive through Spark's own writer, so any storage that Spark reaches
     will do and a repeated task leaves no second copy.
     """
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"), "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload")
-    )
-    digests = pages.where(F.length("payload") >= least_bytes).select("page_id", F.sha1("payload").alias("digest"))
+    ).withColumn("digest", F.sha1("payload"))
+    digests = pages.where(F.length("payload") >= least_bytes).select("page_id", "digest")
     stored = digests.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    revisits = digests.join(stored, "digest").where("page_id <> refers_to").select("page_id", "digest", "refers_to").distinct()
     dictionary = train_dictionary(pages.select(F.decode("payload", "UTF-8").alias("html")))
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,7 +98,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, date: st
         if frames:
             yield pa.RecordBatch.from_pydict({"frame": pa.array(frames, pa.binary())})
 
-    frames = pages.join(revisits, "page_id", "left").mapInArrow(compress, "frame binary")
+    frames = pages.join(revisits, ["page_id", "digest"], "left").mapInArrow(compress, "frame binary")
     frames.select(F.col("frame").cast("string")).write.option("lineSep", SPACER).text(folder)
 
 
