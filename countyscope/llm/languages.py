@@ -56,7 +56,8 @@ def train_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     first = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     keys = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).withColumn("at", F.row_number().over(first))
-    chosen = keys.where(F.col("at") <= TRAINING_ROWS).select("id", "lang")
+    # Written, so that Spark knows how short this list is and does not shuffle the texts for it.
+    chosen = Steps(docs, "language-sample").save(keys.where(F.col("at") <= TRAINING_ROWS).select("id", "lang"), "ids")
     texts = known.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).join(chosen, ["id", "lang"], "left_semi")
 
     def count(table: pa.Table) -> pa.Table:
