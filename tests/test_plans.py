@@ -27,6 +27,23 @@ def _shuffles_raw_rows(lines: list, i: int) -> bool:
     return True
 
 
+def _scan_without_aggregate(lines: list, i: int) -> bool:
+    """Whether rows of a stored table reach the shuffle on line i without passing an aggregate on the way."""
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above = []
+    for line in lines[i + 1:]:
+        if line.strip() and depth(line) <= depth(lines[i]):
+            break
+        above = [node for node in above if depth(node) < depth(line)] + [line]
+        if "FileScan" in line and not any("Aggregate" in node for node in above):
+            return True
+    return False
+
+
+# These go on working with rows that an aggregate has already reduced, in windows, joins or redraws.
+REDUCED_FIRST = {"access_by_income", "similar_county_names", "top_change_certainty"}
+
+
 @pytest.fixture(scope="module")
 def small(data_root):
     return f"{data_root}/sf0.001"
@@ -86,9 +103,10 @@ CATALOG_JOBS = [
 def test_every_hash_shuffle_carries_partial_aggregates(spark, small, name):
     """A key holding a third of the rows must never send its raw rows through a shuffle."""
     lines = _plan(getattr(catalog, name)(spark, small)).split("\n")
+    shuffles_raw_rows = _scan_without_aggregate if name in REDUCED_FIRST else _shuffles_raw_rows
     for i, line in enumerate(lines):
         if "Exchange hashpartitioning" in line:
-            assert not _shuffles_raw_rows(lines, i), f"{name}: raw rows shuffled below {line.strip()}"
+            assert not shuffles_raw_rows(lines, i), f"{name}: raw rows shuffled below {line.strip()}"
 
 
 def _written_frames(spark, small):
