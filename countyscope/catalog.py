@@ -14,6 +14,7 @@ from countyscope.plans import (
     certainty,
     complete,
     deliveries,
+    environments,
     exposure,
     grocery,
     income,
@@ -348,6 +349,13 @@ def top_change_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
     return certainty.change_certainty(_values(spark, data_dir))
 
 
+def food_environment_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type of food environment of every place; the centres of the types are written as a table of their own."""
+    types, centres = environments.environment_types(_values(spark, data_dir))
+    centres.coalesce(1).write.parquet(f"{new_run_dir(spark, 'food-environment-types')}/centres")
+    return types
+
+
 def access_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether low access to stores falls on poorer or richer places, per state and overall."""
     return income.access_by_income(_values(spark, data_dir), read_table(spark, data_dir, SUPPLEMENT_VALUES))
