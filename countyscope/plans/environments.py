@@ -16,8 +16,8 @@ from countyscope.sources.workspace import new_run_dir
 
 TYPES = 5
 #: Places that the driver looks for starting centres in; up to half as many, it sees them all.
-SAMPLE_PLACES = 20_000
-STARTS, MOST_MOVES = 40, 200
+SAMPLE_PLACES = 8_000
+STARTS, MOST_MOVES = 20, 200
 
 
 def _moved(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, float]:
@@ -97,7 +97,7 @@ def environment_types(values: DataFrame, codes: list[str] = OBESITY_PREDICTORS,
         idle = sorted(set(range(1, TYPES + 1)) - {row["at"] for row in rows})
         for centre, row in zip(idle, sorted(rows, key=lambda r: -r["farthest"]["square"])):
             moved[centre - 1] = (np.array([row["farthest"][c] for c in codes]) - means) / units
-        still = not idle and np.abs(moved - centres).max() < 1e-9
+        still = not idle and np.abs(moved - centres).max() < 1e-4
         if still:
             break
         centres = moved

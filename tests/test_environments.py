@@ -61,7 +61,7 @@ def test_few_places_get_the_best_of_all_divisions(spark):
     assert _cost(points, types) <= 1.0001 * min(_cost(points, d) for d in _divisions(9, 5))
 
 
-@pytest.mark.parametrize("sample", [20_000, 400])
+@pytest.mark.parametrize("sample", [8_000, 400])
 def test_types_match_plain_k_means(spark, monkeypatch, sample):
     monkeypatch.setattr(environments, "SAMPLE_PLACES", sample)
     random = np.random.default_rng(1)
