@@ -8,6 +8,7 @@ the work, not the verdict. All rules are built from Spark SQL expressions.
 
 from __future__ import annotations
 
+import statistics
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from countyscope.sources.tables import read_table
 
-SAMPLE_ROWS = 2000
+SAMPLE_ROWS, TIMINGS = 2000, 5
 WINDOW = 5
 _BLANK = "[\\x20\\x09-\\x0D]+"
 
@@ -65,7 +66,7 @@ def repeated_lines(text: Column) -> Column:
     return over(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")
 
 
-#: What the rules look at, from a text and its words.
+#: What is reported of every document, from a text and its words.
 MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_words": lambda text, words: F.size(words).cast("long"),
     "word_chars": lambda text, words: F.length(F.array_join(words, "")).cast("long"),
@@ -74,6 +75,12 @@ MEASURES: dict[str, Callable[[Column, Column], Column]] = {
     "n_repeat_words": lambda text, words: repeated_words(words),
 }
 
+#: What only rules look at, and so is worked out only for documents that no rule before has rejected.
+RULE_MEASURES = MEASURES | {
+    "n_distinct_words": lambda text, words: F.size(F.array_distinct(words)).cast("long"),
+    "n_broken_chars": lambda text, words: F.regexp_count(F.coalesce(text, F.lit("")), F.lit("[\\x00-\\x08\\x0E-\\x1F\\x7F\\uFFFD]")).cast("long"),
+}
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -90,19 +97,36 @@ RULES = (
     Rule("symbols", "n_symbols", lambda value, n: value * 10 > n * 3),
     Rule("repeated_lines", "n_dup_lines", lambda value, n: value * 10 > n),
     Rule("odd_words", "word_chars", lambda value, n: (value < n * 2) | (value > n * 20)),
+    # Distinct words grow about as the square root of all words; prose has many times that.
+    Rule("few_distinct_words", "n_distinct_words", lambda value, n: value * value * 4 < n),
+    Rule("broken_characters", "n_broken_chars", lambda value, n: value * 2 > n),
 )
 
 
 def order_rules(docs: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = RULES) -> list[Rule]:
-    """The rules by rejected documents per second on at most SAMPLE_ROWS documents, best first."""
-    sample = docs.select(F.col(text_col).alias("text")).limit(SAMPLE_ROWS).withColumn("words", words_of(F.col("text"))).cache()
+    """The rules by rejected documents per second on about SAMPLE_ROWS documents, best first.
+
+    The sample is drawn evenly from all of ``docs``, and only its rows are shuffled. A rule's
+    cost is the median of several runs, less that of a run that only reads the sample.
+    Rules that reject nothing there come last, as listed.
+    """
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    texts = docs.select(F.col(text_col).alias("text")).sample(share, seed=7).repartition(8)
+    sample = texts.withColumn("words", words_of(F.col("text"))).cache()
     sample.count()
-    rates = {}
+
+    def run(failed: Column) -> tuple[int, float]:
+        times = []
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            rejected = sample.agg(F.count_if(failed)).first()[0]
+            times.append(time.perf_counter() - began)
+        return rejected, statistics.median(times)
+
+    idle, rates = run(F.size("words") < 0)[1], {}
     for rule in rules:
-        began = time.perf_counter()
-        value = MEASURES[rule.measure](F.col("text"), F.col("words"))
-        rejected = sample.select(rule.fails(value, F.size("words")).cast("int").alias("failed")).agg(F.sum("failed")).first()[0] or 0
-        rates[rule.name] = rejected / (time.perf_counter() - began)
+        rejected, seconds = run(rule.fails(RULE_MEASURES[rule.measure](F.col("text"), F.col("words")), F.size("words")))
+        rates[rule.name] = rejected / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=lambda rule: -rates[rule.name])
 
@@ -125,7 +149,7 @@ def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     # The words are bound once: Spark may copy a filter's expressions, and would split the text for every use.
     def failure(words: Column) -> Column:
-        return _first_failure(rules, lambda rule: MEASURES[rule.measure](text, words), F.size(words))
+        return _first_failure(rules, lambda rule: RULE_MEASURES[rule.measure](text, words), F.size(words))
 
     return docs.where(over(words_of(text), failure).isNull())
 
@@ -134,18 +158,21 @@ def quality_report(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """Every document's measures and verdict, one row per input row.
 
     ``base_failed`` says that it is too short or repetitive, ``kept`` that it passes
-    every rule. As all measures are returned, all are worked out for every document;
-    ``keep_good`` is the form that stops at the first failure.
+    every rule. Rules on the reported measures cost nothing more and come first. The
+    others follow by rejections per second, each only for documents not yet rejected.
     """
-    held = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("text")).withColumn("words", words_of(F.col("text")))
-    measured = held.select(id_col, *(make(F.col("text"), F.col("words")).alias(name) for name, make in MEASURES.items()))
-    column = lambda rule: F.col(rule.measure)
+    text, words = F.col("text"), F.col("words")
+    held = docs.select(F.col(id_col).alias(id_col), F.col(text_col).alias("text")).withColumn("words", words_of(text))
+    measured = held.select(id_col, "text", "words", *(make(text, words).alias(name) for name, make in MEASURES.items()))
+    value = lambda rule: F.col(rule.measure) if rule.measure in MEASURES else RULE_MEASURES[rule.measure](text, words)
     base = [r for r in RULES if r.name in ("too_short", "repetitive")]
+    reported = [r for r in RULES if r.measure in MEASURES]
+    ordered = reported + order_rules(docs, text_col, tuple(r for r in RULES if r not in reported))
     return measured.select(
         id_col,
         *MEASURES,
-        _first_failure(base, column, F.col("n_words")).isNotNull().alias("base_failed"),
-        _first_failure(order_rules(docs, text_col), column, F.col("n_words")).isNull().alias("kept"),
+        _first_failure(base, value, F.col("n_words")).isNotNull().alias("base_failed"),
+        _first_failure(ordered, value, F.col("n_words")).isNull().alias("kept"),
     )
 
 
