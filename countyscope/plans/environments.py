@@ -97,7 +97,7 @@ def environment_types(values: DataFrame, codes: list[str] = OBESITY_PREDICTORS,
         idle = sorted(set(range(1, TYPES + 1)) - {row["at"] for row in rows})
         for centre, row in zip(idle, sorted(rows, key=lambda r: -r["farthest"]["square"])):
             moved[centre - 1] = (np.array([row["farthest"][c] for c in codes]) - means) / units
-        still = not idle and np.abs(moved - centres).max() < 1e-4
+        still = not idle and np.abs(moved - centres).max() < 0.003
         if still:
             break
         centres = moved
