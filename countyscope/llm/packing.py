@@ -33,7 +33,7 @@ QUADRATIC_FROM = 1024
 
 # Documents are packed together until they hold this many tokens (4 MB of ids).
 WINDOW_TOKENS = 1 << 20
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 150_000
 
 # How the vocabulary's tokenizer splits words, and the letter by which it writes each byte.
 _PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
