@@ -92,3 +92,14 @@ def test_vector_links_match_brute_force(spark, monkeypatch, part):
         assert got[i] == (linked[i].sum(), root[i], root[i] == i)
     assert all(got[r[0]] == (0, r[0], True) for r in rows[120:])
     assert similar_vectors.similar_vectors(vectors.limit(0)).count() == 0
+
+
+def test_vectors_travel_once_for_each_part_and_copies_count(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "PART_VECTORS", 30)
+    # Made-up vectors: 60 equal ones and one that links with nothing.
+    vectors = spark.createDataFrame([(i, [1.0, 2.0, 3.0], 1) for i in range(60)] + [(60, [-1.0, 0.0, 0.0], 1)], "vec_id long, embedding array<double>, label int")
+    placed = vectors.selectExpr("vec_id AS id", "label", "embedding AS vector", "3 AS size")
+    assert similar_vectors._tiles(placed).count() == 3 * 61
+    got = {tuple(r)[1:] for r in similar_vectors.similar_vectors(vectors).where("vec_id < 60").collect()}
+    assert got == {(59, 0, True), (59, 0, False)}
+    assert similar_vectors.similar_vectors(vectors).where("vec_id = 60").first()["n_links"] == 0
