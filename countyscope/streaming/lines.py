@@ -2,10 +2,11 @@
 
 Delivered CSV files arrive in a landing folder as Parquet files of their
 lines (``file, landed_at, line_no, line``), one file per delivery. Spark's
-file source picks them up in arrival (modification time) order, a few per
-micro-batch, and records in its checkpoint which files it has read: after a
-stop, a restart resumes with the first unread file, so no file is lost or
-counted twice.
+file source picks them up in arrival (modification time) order and records in
+its checkpoint which files it has read: after a stop, a restart resumes with the
+first unread file, so no file is lost or counted twice. A micro-batch takes the
+files that wait, up to a size (or a number of files, if given), so catching up with
+many small files costs a few batches.
 
 * Running aggregates (state means, state population) keep their per-state
   state in the checkpointed state store and publish the whole current table
@@ -17,9 +18,9 @@ counted twice.
 * People with low access to stores per place join two families of files. Both
   streams feed one aggregate that keeps the latest line of either for each place,
   so it doesn't matter which runs ahead.
-* The latest value per place and code is merged into a bucketed, versioned
-  table after every batch; the latest-wins merge gives the same table when a
-  batch is replayed, so a restart never changes the result.
+* The latest value per place and code is kept in a bucketed, versioned table;
+  the latest-wins merge gives the same table when a batch is replayed, so a
+  restart never changes the result.
 
 The transformations are the batch plans themselves, applied to a stream.
 """
@@ -35,18 +36,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countyscope.functions import decimal_as_double, strict_int
 from countyscope.plans.exposure import CENSUS_2010, LOW_ACCESS_2015
-from countyscope.plans.ingest import parse_county_lines, state_indicator_mean_from_lines, upsert_latest
+from countyscope.plans.ingest import add_updates, parse_county_lines, state_indicator_mean_from_lines
 from countyscope.plans.lines_job import rejected_county_lines
 from countyscope.plans.population import population_by_state
 from countyscope.sources.tables import HEADER_LINE, LINES_SCHEMA
-from countyscope.sources.versions import VersionedTable
+from countyscope.sources.versions import Version, VersionedTable
 
 
-def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 8) -> DataFrame:
+#: Size of the waiting files that one micro-batch takes, unless a number of files is given.
+BATCH_BYTES = 128 * 1024 * 1024
+
+
+def read_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream of lines from the Parquet line files arriving in ``landing_dir``, oldest first."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
     return (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("latestFirst", False)
         .parquet(landing_dir)
     )
@@ -84,7 +90,7 @@ def read_latest_snapshot(spark: SparkSession, sink_dir: str) -> DataFrame | None
 
 
 def start_state_indicator_means(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                                code: str = "PCT_LACCESS_POP15", files_per_batch: int = 8,
+                                code: str = "PCT_LACCESS_POP15", files_per_batch: int | None = None,
                                 available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep per-state means of one code current as indicator files arrive.
 
@@ -97,7 +103,7 @@ def start_state_indicator_means(spark: SparkSession, landing_dir: str, sink_dir:
 
 
 def start_state_population(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                           files_per_batch: int = 8, available_now: bool = False,
+                           files_per_batch: int | None = None, available_now: bool = False,
                            interval: str = "1 minute") -> StreamingQuery:
     """Keep the 2010 census population per state current as supplemental files arrive."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
@@ -118,7 +124,7 @@ def _append(rows: DataFrame, sink_dir: str, checkpoint_dir: str, name: str, avai
 
 
 def start_rejected_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                         files_per_batch: int = 8, available_now: bool = False,
+                         files_per_batch: int | None = None, available_now: bool = False,
                          interval: str = "1 minute") -> StreamingQuery:
     """Append every malformed or invalid grocery line to a quarantine table as files arrive."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
@@ -126,7 +132,7 @@ def start_rejected_lines(spark: SparkSession, landing_dir: str, sink_dir: str, c
 
 
 def start_ingest_county_lines(spark: SparkSession, landing_dir: str, sink_dir: str, checkpoint_dir: str,
-                              files_per_batch: int = 8, available_now: bool = False,
+                              files_per_batch: int | None = None, available_now: bool = False,
                               interval: str = "1 minute") -> StreamingQuery:
     """Append each newly arrived file's parsed rows to the five-column table, each file exactly once."""
     lines = read_line_stream(spark, landing_dir, files_per_batch)
@@ -134,25 +140,19 @@ def start_ingest_county_lines(spark: SparkSession, landing_dir: str, sink_dir: s
 
 
 def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str,
-                        files_per_batch: int = 8, available_now: bool = False,
+                        files_per_batch: int | None = None, available_now: bool = False,
                         interval: str = "1 minute") -> StreamingQuery:
     """Keep the latest value per place and code current as indicator files (and reposts) arrive.
 
-    Each batch's parsed lines are upserted into ``table_dir``; only the
-    buckets the batch touches are rewritten, so fewer, larger batches (more
-    files per batch or a longer interval) rewrite less. Read the table with
+    Each batch's parsed lines are added to ``table_dir`` as updates, which are merged into
+    its buckets once they outnumber its rows. Read the table with
     :func:`countyscope.plans.ingest.read_current`.
     """
     lines = read_line_stream(spark, landing_dir, files_per_batch)
     table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # The upsert reads the batch twice (touched buckets, then the merge); keep this one batch.
-        batch.persist()
-        try:
-            upsert_latest(batch.sparkSession, batch, table)
-        finally:
-            batch.unpersist()
+        add_updates(batch, table)
 
     writer = (
         parse_county_lines(lines).writeStream.queryName("latest_values")
@@ -167,6 +167,7 @@ def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, c
 
 
 LOW_ACCESS_PEOPLE = "FIPS string, population long, share double, people double, as_of timestamp"
+_STORED_PEOPLE = f"{LOW_ACCESS_PEOPLE}, batch long"
 
 
 def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -> DataFrame:
@@ -199,11 +200,12 @@ def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -
 
 
 def start_low_access_people(spark: SparkSession, indicator_dir: str, supplement_dir: str, table_dir: str, checkpoint_dir: str,
-                            files_per_batch: int = 8, available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
+                            files_per_batch: int | None = None, available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep the people with low access to stores per place current while files of both families arrive.
 
     Every batch publishes its updated places together with its number, so that a batch
-    replayed after a restart is not applied again. Read them with :func:`read_low_access_people`.
+    replayed after a restart is not applied again. Updates are merged into the table once
+    they outnumber its places. Read them with :func:`read_low_access_people`.
     """
     table = VersionedTable(spark, table_dir)
 
@@ -212,11 +214,13 @@ def start_low_access_people(spark: SparkSession, indicator_dir: str, supplement_
         if batch_id <= version.facts.get("batch", -1):
             return
         folder = table.new_folder()
-        updated.write.parquet(f"{table_dir}/{folder}/updated")
-        updated = spark.read.schema(LOW_ACCESS_PEOPLE).parquet(f"{table_dir}/{folder}/updated")
-        kept = table.read(version, "places", LOW_ACCESS_PEOPLE).join(updated, "FIPS", "left_anti")
-        kept.unionByName(updated.where("people IS NOT NULL")).write.parquet(f"{table_dir}/{folder}/places")
-        table.publish(version, {"places": {"all": f"{folder}/places"}}, batch=batch_id)
+        updated.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{table_dir}/{folder}/updated")
+        parts = version.parts | {"updated": version.parts.get("updated", {}) | {str(batch_id): f"{folder}/updated"}}
+        both = Version(version.number, parts)
+        if table.read(both, "updated", _STORED_PEOPLE).count() > table.read(both, "places", _STORED_PEOPLE).count():
+            _latest_people(table, both).write.parquet(f"{table_dir}/{folder}/places")
+            parts = {"places": {"all": f"{folder}/places"}}
+        table.publish(version, parts, batch=batch_id)
         table.clean_up()
 
     lines = (read_line_stream(spark, folder, files_per_batch) for folder in (indicator_dir, supplement_dir))
@@ -229,7 +233,14 @@ def start_low_access_people(spark: SparkSession, indicator_dir: str, supplement_
     return _trigger(writer, available_now, interval).start()
 
 
+def _latest_people(table: VersionedTable, version: Version) -> DataFrame:
+    """Places with both figures; of a place's rows, that of the latest batch counts."""
+    stored = table.read(version, "places", _STORED_PEOPLE).unionByName(table.read(version, "updated", _STORED_PEOPLE))
+    latest = F.max_by(F.struct("population", "share", "people", "as_of", "batch"), F.coalesce("batch", F.lit(-1))).alias("latest")
+    return stored.groupBy("FIPS").agg(latest).select("FIPS", "latest.*").where("people IS NOT NULL")
+
+
 def read_low_access_people(spark: SparkSession, table_dir: str) -> DataFrame:
     """The places of the newest published batch that have both figures."""
     table = VersionedTable(spark, table_dir)
-    return table.read(table.newest(), "places", LOW_ACCESS_PEOPLE)
+    return _latest_people(table, table.newest()).drop("batch")

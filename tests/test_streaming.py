@@ -136,3 +136,30 @@ def test_low_access_people_follow_both_streams(spark, landing, scratch):
     assert read() == expected
     batch = streams.low_access_people(*(spark.read.schema(streams.LINES_SCHEMA).parquet(d) for d in (landing, other))).where("people IS NOT NULL")
     assert_rows_match(batch.collect(), streams.read_low_access_people(spark, f"{scratch}/people").collect())
+
+
+def test_waiting_files_are_taken_together(spark, landing, scratch):
+    for i in range(12):
+        _deliver(spark, landing, f"d{i}.csv", f"{HEADER_LINE}\n{i},AA,Oak,PCT_LACCESS_POP15,{i}", i)
+    query = streams.start_state_indicator_means(spark, landing, f"{scratch}/means", f"{scratch}/ckpt", available_now=True)
+    query.awaitTermination()
+    assert os.listdir(f"{scratch}/means") == ["batch=0"]
+    assert [tuple(r) for r in streams.read_latest_snapshot(spark, f"{scratch}/means").collect()] == [("AA", 5.5)]
+
+
+def test_small_updates_wait_beside_the_latest_values(spark, landing, scratch):
+    from countyscope.sources.versions import VersionedTable
+
+    # Made-up deliveries: one large, then small ones that repost some of its places.
+    files = {"d0.csv": "\n".join([HEADER_LINE, *(f"{i},AA,Oak,GROCPTH11,0" for i in range(20))])}
+    files |= {f"d{n}.csv": "\n".join([HEADER_LINE, *(f"{i},AA,Oak,GROCPTH11,{n}" for i in range(n, n + 8))]) for n in (1, 2, 3)}
+    written = []
+    for n, (name, text) in enumerate(files.items()):
+        _deliver(spark, landing, name, text, n)
+        streams.start_latest_values(spark, landing, f"{scratch}/latest", f"{scratch}/ckpt", files_per_batch=1, available_now=True).awaitTermination()
+        written.append(VersionedTable(spark, f"{scratch}/latest").newest().parts["rows"])
+        landed = {f"d{i}.csv": datetime.datetime(2026, 1, 5 + i, 12, 0, 0) for i in range(n + 1)}
+        lines = lines_frame(spark, {f: files[f] for f in landed}, landed)
+        got = ingest.read_current(spark, f"{scratch}/latest").select(*ingest.LATEST_COLUMNS).collect()
+        assert_rows_match(got, ingest.latest_value_per_county(lines).collect())
+    assert written[0] == written[1] == written[2] != written[3]
