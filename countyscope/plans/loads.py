@@ -20,6 +20,8 @@ from countyscope.plans.ingest import UPSERT_BUCKETS, key_bucket, parse_county_li
 from countyscope.sources.versions import Version, VersionedTable
 
 _KEY = ["FIPS", "Variable_Code"]
+# Larger buckets are put in order by several tasks, each with some of the keys.
+TASK_ROWS = 500_000
 _ROW = "State string, County string, Value string"
 # ``change`` says what the row's file did to the table: NULL for rows that the load found there.
 _ROWS = f"FIPS string, Variable_Code string, now struct<{_ROW}>, file string, landed_at timestamp, change string, before struct<{_ROW}>"
@@ -68,7 +70,7 @@ def load_deliveries(lines: DataFrame, table: VersionedTable, buckets: int = UPSE
     new = lines.join(report.select("file"), "file", "left_anti") if version.parts else lines
     folder = table.new_folder()
     path = f"{table.folder}/{folder}"
-    files = new.groupBy("file").agg(F.max("landed_at").alias("landed_at"))
+    files = new.groupBy("file").agg(F.max("landed_at").alias("landed_at"), F.count("*").alias("lines"))
     files.write.parquet(f"{path}/files")
     files = table.spark.read.schema(files.schema).parquet(f"{path}/files")
     if files.isEmpty():
@@ -83,12 +85,14 @@ def load_deliveries(lines: DataFrame, table: VersionedTable, buckets: int = UPSE
     if known:
         there = table.read(version, "rows", _ROWS, touched_buckets(delivered, buckets), below="/current=true")
         rows = rows.unionByName(there.select(*_KEY, "now", "file", "landed_at", F.lit(False).alias("new")))
-    in_order = Window.partitionBy("bucket", *_KEY).orderBy("new", "landed_at", "file")
+    slices = -(-(known + files.agg(F.sum("lines")).first()[0]) // (buckets * TASK_ROWS))
+    in_order = Window.partitionBy("bucket", "slice", *_KEY).orderBy("new", "landed_at", "file")
     before, first = F.lag("now").over(in_order), F.lag(F.lit(False), 1, True).over(in_order)
     change = F.when(first, "inserted").when(F.col("now").eqNullSafe(before), "unchanged").otherwise("changed")
     applied = (
         rows.withColumn("bucket", key_bucket(buckets))
-        .repartition("bucket")
+        .withColumn("slice", F.pmod(F.xxhash64("Variable_Code", "FIPS"), F.lit(slices)))
+        .repartition(*([buckets * slices] if slices > 1 else []), "bucket", "slice")
         .select(
             *_KEY,
             "now",
