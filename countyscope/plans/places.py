@@ -42,17 +42,33 @@ def place_figures_with_state(values: DataFrame, codes: list[str]) -> DataFrame:
     return figures.where("State IS NOT NULL")
 
 
-def indicator_correlations(values: DataFrame) -> DataFrame:
-    """Pearson correlation of every two codes over the places that have both.
+def figures_by_code(values: DataFrame) -> tuple[DataFrame, list[str]]:
+    """One row per FIPS with ``figures``, its figures for all codes of the table, and these codes in the same order.
 
-    Codes that differ in case or padding are one code. A place meets the second shuffle
-    with one entry per code, and its pairs are summed up by the task that forms them.
-    The correlation is NULL when a code has the same figure in all places of the pair.
+    Codes that differ in case or padding are one code. There are only as many as there are
+    indicators, so their list is read first. A place's rows then become one row on the task
+    that reads them, and no row per place and code is shuffled.
     """
     code = F.translate(trim_control("Variable_Code"), string.ascii_lowercase, string.ascii_uppercase)
+    codes = sorted(row[0] for row in values.select(code).distinct().collect() if row[0] is not None)
     rows = values.select("FIPS", code.alias("code"), decimal_as_double("Value").alias("figure"))
-    figures = rows.groupBy("FIPS", "code").agg(F.max("figure").alias("figure")).where("code IS NOT NULL AND figure IS NOT NULL")
-    places = figures.groupBy("FIPS").agg(F.sort_array(F.collect_list(F.struct("code", "figure"))).alias("all"))
+    largest = [F.max(F.when(F.col("code") == c, F.col("figure"))).alias(f"f{i}") for i, c in enumerate(codes)]
+    # The count lets a table without any code through.
+    wide = rows.groupBy("FIPS").agg(F.count("*").alias("rows"), *largest)
+    return wide.select("FIPS", F.array(*(f"f{i}" for i in range(len(codes)))).cast("array<double>").alias("figures")), codes
+
+
+def indicator_correlations(values: DataFrame) -> DataFrame:
+    """Pearson correlation of every two codes over the places that have both.
+
+    Codes that differ in case or padding are one code. Only one row per place is shuffled,
+    and its pairs are summed up by the task that forms them. The correlation is NULL when a
+    code has the same figure in all places of the pair.
+    """
+    wide, codes = figures_by_code(values)
+    names = F.array(*map(F.lit, codes)).cast("array<string>")
+    named = F.zip_with(names, "figures", lambda code, figure: F.struct(code.alias("code"), figure.alias("figure")))
+    places = wide.select(F.filter(named, lambda entry: entry["figure"].isNotNull()).alias("all"))
     firsts = places.select("all", F.posexplode("all").alias("at", "a"))
     pairs = firsts.select("a", F.explode(F.slice("all", F.col("at") + 2, F.size("all"))).alias("b"))
     spread = F.stddev_pop("a.figure") * F.stddev_pop("b.figure")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 
 import numpy as np
 import pytest
@@ -55,6 +56,13 @@ def test_correlation_of_constant_and_single_figures_is_null(spark):
     assert got == {("A", "B"): (2, None), ("A", "C"): (1, None), ("B", "C"): (1, None)}
 
 
+def test_correlations_shuffle_one_row_per_place(spark):
+    rows = [("1", "AA", "x", "P", "1"), ("1", "AA", "x", "Q", "2"), ("2", "AA", "x", "P", "3"), ("2", "AA", "x", "Q", "5")]
+    plan = places.indicator_correlations(spark.createDataFrame(rows, INDICATOR_DDL))._jdf.queryExecution().executedPlan().toString()
+    # Besides places, only pairs of codes are dealt out.
+    assert len(re.findall(r"hashpartitioning\(FIPS#\d+, \d+\)", plan)) == 1 and plan.count("hashpartitioning(") == 2
+
+
 def test_places_above_their_state_are_offered_as_a_view(spark):
     low, poor = "PCT_LACCESS_POP15", "POVRATE15"
     rows = [("1", "KS ", "x", low, "10"), ("1", "KS", "x", poor, "30"), ("2", "KS", "x", low, "2"), ("2", "KS", "x", poor, "10"), ("3", None, "x", low, "99")]
