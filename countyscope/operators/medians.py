@@ -33,5 +33,8 @@ def medians(rows: DataFrame, keys: list[str], value: str, tie: str, folder: str)
         .where("rank >= before AND rank < before + n")
         .select((F.col("first") + F.col("rank") - F.col("before")).alias("at"))
     )
+    # Written, so that Spark knows how few places these are before it joins them: the sorted rows then stay where they are.
+    wanted.write.parquet(f"{folder}-middle")
+    wanted = rows.sparkSession.read.schema(wanted.schema).parquet(f"{folder}-middle")
     # Two rows for an odd number of rows are one row twice, which leaves the mean as it is.
     return placed.join(wanted, "at").groupBy(*keys).agg(F.avg("value").alias("median"))

@@ -7,12 +7,15 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyscope.functions import decimal_as_double, trim_control
+from countyscope.functions import trim_control
 from countyscope.operators.medians import medians
+from countyscope.plans.places import figures_by_code
 from countyscope.plans.sqltext import decimal_sql, trim_control_sql
 
 # A folder per state. The mark before the state keeps an empty one apart from a missing one.
 _FOLDER = "state_folder"
+# Rows of the table that one task writes, about.
+TASK_ROWS = 1_000_000
 
 
 def _folder(state):
@@ -28,27 +31,37 @@ def write_complete_table(values: DataFrame, out: str) -> DataFrame:
     without one are left out. Codes that differ in case or padding are one.
     """
     spark = values.sparkSession
-    code = F.translate(trim_control("Variable_Code"), string.ascii_lowercase, string.ascii_uppercase)
-    rows = values.where("FIPS <> 'FIPS'").select("FIPS", trim_control("State").alias("State"), code.alias("code"), decimal_as_double("Value").alias("value"))
-    # One pass over the raw rows; what follows reads a row per place and code.
-    rows.groupBy("FIPS", "code").agg(F.min("State").alias("State"), F.max("value").alias("value")).write.parquet(f"{out}/figures")
-    rows = spark.read.parquet(f"{out}/figures")
-    places = rows.groupBy("FIPS").agg(F.min("State").alias("State")).where("State IS NOT NULL")
-    figures = rows.drop("State").where("code IS NOT NULL AND value IS NOT NULL").join(places, "FIPS")
-
-    of_state = medians(figures, ["State", "code"], "value", "FIPS", f"{out}/by-state")
-    of_all = medians(figures, ["code"], "value", "FIPS", f"{out}/by-code")
-    # One row holds the medians of all codes, so that every state gets each code.
-    codes = of_all.agg(F.collect_list(F.struct("code", F.col("median").alias("overall"))).alias("codes"))
-    states = places.select("State").distinct().join(F.broadcast(codes)).select("State", F.inline("codes"))
-    fills = states.join(of_state, ["State", "code"], "left")
-    complete = places.join(fills, "State").join(figures.select("FIPS", "code", "value"), ["FIPS", "code"], "left")
+    values = values.where("FIPS <> 'FIPS'")
+    wide, codes = figures_by_code(values)
+    # Spellings are made distinct first: a smallest text would have all raw rows sorted.
+    states = values.select("FIPS", trim_control("State").alias("State")).distinct().groupBy("FIPS").agg(F.min("State").alias("State"))
+    wide.join(states.where("State IS NOT NULL"), "FIPS").write.parquet(f"{out}/figures")
+    places = spark.read.parquet(f"{out}/figures")
+    cells = places.select("FIPS", "State", F.posexplode("figures").alias("code", "value")).where("value IS NOT NULL")
+
+    medians(cells, ["State", "code"], "value", "FIPS", f"{out}/by-state").write.parquet(f"{out}/medians")
+    of_state = spark.read.parquet(f"{out}/medians")
+    # The median of all places is needed only for codes that some state lacks; there is one number for each.
+    n_states = places.select("State").distinct().count()
+    lacking = [row["code"] for row in of_state.groupBy("code").count().where(F.col("count") < n_states).collect()]
+    of_all = medians(cells.where(F.col("code").isin(lacking)), ["code"], "value", "FIPS", f"{out}/by-code") if lacking else None
+    overall = dict(of_all.select("code", "median").collect()) if lacking else {}
+
+    fills = of_state.groupBy("State").agg(F.map_from_entries(F.collect_list(F.struct("code", "median"))).alias("medians"))
+    # A place is dealt out as one row and becomes a row per code where it is written, so a task gets few enough to sort.
+    tasks = 1 + places.count() * len(codes) // TASK_ROWS
+    dealt = places.repartitionByRange(tasks, "State", "FIPS").join(fills, "State", "left")
+    by_code = lambda entries, kind: F.get(F.array(*map(F.lit, entries)).cast(f"array<{kind}>"), F.col("at"))
+    rows = dealt.select("FIPS", "State", "medians", F.posexplode("figures").alias("at", "value")).select(
+        "FIPS", "State", by_code(codes, "string").alias("code"), "value",
+        F.try_element_at("medians", "at").alias("median"), by_code([overall.get(i) for i in range(len(codes))], "double").alias("overall"),
+    )
     source = F.when(F.col("value").isNotNull(), "reported").when(F.col("median").isNotNull(), "state").otherwise("all")
-    table = complete.select(
+    table = rows.select(
         "FIPS", "State", "code", F.coalesce("value", "median", "overall").alias("value"), source.alias("source"), _folder(F.col("State")).alias(_FOLDER)
     )
-    # Rebalancing deals a state to as many tasks as its size asks for.
-    table.hint("rebalance", F.col(_FOLDER)).write.partitionBy(_FOLDER).parquet(f"{out}/table")
+    # A code without any figure has no rows.
+    table.where("value IS NOT NULL").write.partitionBy(_FOLDER).parquet(f"{out}/table")
     return read_complete_table(spark, out)
 
 

@@ -51,6 +51,8 @@ def test_one_state_is_read_without_the_others(spark, scratch):
             ("1", "AA", "Q", 5.0, "all"), ("2", "AA", "Q", 5.0, "all"), ("3", "", "Q", 5.0, "reported"), ("4", "a/b c", "Q", 5.0, "all"),
         ],
     )
+    # On the way, figures are kept as one row per place that has a state, not one per place and code.
+    assert spark.read.parquet(f"{scratch}/figures").count() == 4
     for state, n in (("AA", 4), ("", 2), ("a/b c", 2), ("none", 0)):
         one = complete.read_complete_table(spark, scratch, state)
         assert one.count() == n and {r["State"] for r in one.collect()} <= {state}
