@@ -16,7 +16,7 @@ many small files costs a few batches.
 * Row-level outputs (quarantined lines, ingested rows) are appended with the
   file sink, which commits each batch exactly once.
 * People with low access to stores per place join two families of files. Both
-  streams feed one aggregate that keeps the latest line of either for each place,
+  streams feed one table that keeps the latest line of either for each place,
   so it doesn't matter which runs ahead.
 * The latest value per place and code is kept in a bucketed, versioned table;
   the latest-wins merge gives the same table when a batch is replayed, so a
@@ -166,30 +166,31 @@ def start_latest_values(spark: SparkSession, landing_dir: str, table_dir: str, c
 # --- two families of files joined per place ------------------------------------------------
 
 
-LOW_ACCESS_PEOPLE = "FIPS string, population long, share double, people double, as_of timestamp"
-_STORED_PEOPLE = f"{LOW_ACCESS_PEOPLE}, batch long"
+# Of either family, the latest line of a place: where it stands in the order of arrival, and its figure.
+_ORDER = "order: struct<landed_at: timestamp, file: string, line_no: bigint>"
+_LATEST_LINES = f"FIPS string, a struct<{_ORDER}, share: double>, p struct<{_ORDER}, population: bigint>"
 
 
-def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -> DataFrame:
-    """One row per place with lines of both: people with low access to stores from its latest share and population.
-
-    Works on tables and on streams. An aggregate holds one row per place, however many
-    lines arrive, and rows of either side may come first. Figures are NULL while one is
-    missing or the latest is unreadable.
-    """
+def _latest_lines(indicator_lines: DataFrame, supplement_lines: DataFrame) -> DataFrame:
+    """Every line with a share of low access (``a``) or a population (``p``), for :func:`_latest_of_place` to reduce."""
     people, percent = strict_int("Value").cast("long"), decimal_as_double("Value")
 
-    def side(lines: DataFrame, code: str, share: Column, population: Column) -> DataFrame:
+    def side(lines: DataFrame, code: str, name: str, figure: Column) -> DataFrame:
         rows = parse_county_lines(lines).where((F.col("Variable_Code") == code) & F.col("FIPS").isNotNull())
-        order = F.struct("landed_at", "file", "line_no")
-        return rows.select("FIPS", share.alias("share"), population.alias("population"), order.alias("order"), F.lit(code).alias("code"))
+        order = F.struct("landed_at", "file", "line_no").alias("order")
+        return rows.select("FIPS", F.struct(order, figure).alias(name))
 
-    none = F.lit(None)
-    both = side(indicator_lines, LOW_ACCESS_2015, percent, none.cast("long")).unionByName(
-        side(supplement_lines, CENSUS_2010, none.cast("double"), F.when(people > 0, people))
-    )
-    latest = lambda code, value: F.max(F.when(F.col("code") == code, F.struct("order", value)))
-    places = both.groupBy("FIPS").agg(latest(LOW_ACCESS_2015, "share").alias("a"), latest(CENSUS_2010, "population").alias("p"))
+    shares = side(indicator_lines, LOW_ACCESS_2015, "a", percent.alias("share"))
+    populations = side(supplement_lines, CENSUS_2010, "p", F.when(people > 0, people).alias("population"))
+    return shares.unionByName(populations, allowMissingColumns=True).select("FIPS", "a", "p")
+
+
+def _latest_of_place(rows: DataFrame) -> DataFrame:
+    """One row per place; of rows that were reduced before, the same lines come out."""
+    return rows.groupBy("FIPS").agg(F.max("a").alias("a"), F.max("p").alias("p"))
+
+
+def _people(places: DataFrame) -> DataFrame:
     return places.select(
         "FIPS",
         F.col("p.population"),
@@ -199,48 +200,59 @@ def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -
     )
 
 
+def low_access_people(indicator_lines: DataFrame, supplement_lines: DataFrame) -> DataFrame:
+    """One row per place with lines of either: people with low access to stores from its latest share and population.
+
+    Works on tables and on streams. An aggregate holds one row per place, however many
+    lines arrive, and rows of either side may come first. Figures are NULL while one is
+    missing or the latest is unreadable.
+    """
+    return _people(_latest_of_place(_latest_lines(indicator_lines, supplement_lines)))
+
+
 def start_low_access_people(spark: SparkSession, indicator_dir: str, supplement_dir: str, table_dir: str, checkpoint_dir: str,
                             files_per_batch: int | None = None, available_now: bool = False, interval: str = "1 minute") -> StreamingQuery:
     """Keep the people with low access to stores per place current while files of both families arrive.
 
-    Every batch publishes its updated places together with its number, so that a batch
-    replayed after a restart is not applied again. Updates are merged into the table once
-    they outnumber its places. Read them with :func:`read_low_access_people`.
+    Every batch publishes the latest lines of its places together with its number, so that a
+    batch replayed after a restart is not applied again. The table is the only state: updates
+    wait beside its places and are merged into them once they outnumber them. Read both with
+    :func:`read_low_access_people`.
     """
     table = VersionedTable(spark, table_dir)
 
-    def publish(updated: DataFrame, batch_id: int) -> None:
+    def publish(lines: DataFrame, batch_id: int) -> None:
         version = table.newest()
         if batch_id <= version.facts.get("batch", -1):
             return
         folder = table.new_folder()
-        updated.withColumn("batch", F.lit(batch_id).cast("long")).write.parquet(f"{table_dir}/{folder}/updated")
+        _latest_of_place(lines).write.parquet(f"{table_dir}/{folder}/updated")
         parts = version.parts | {"updated": version.parts.get("updated", {}) | {str(batch_id): f"{folder}/updated"}}
         both = Version(version.number, parts)
-        if table.read(both, "updated", _STORED_PEOPLE).count() > table.read(both, "places", _STORED_PEOPLE).count():
-            _latest_people(table, both).write.parquet(f"{table_dir}/{folder}/places")
+        if "places" not in parts:
+            parts = {"places": {"all": f"{folder}/updated"}}
+        elif table.read(both, "updated", _LATEST_LINES).count() > table.read(both, "places", _LATEST_LINES).count():
+            _stored_places(table, both).write.parquet(f"{table_dir}/{folder}/places")
             parts = {"places": {"all": f"{folder}/places"}}
         table.publish(version, parts, batch=batch_id)
         table.clean_up()
 
     lines = (read_line_stream(spark, folder, files_per_batch) for folder in (indicator_dir, supplement_dir))
     writer = (
-        low_access_people(*lines).writeStream.queryName("low_access_people")
-        .outputMode("update")
+        _latest_lines(*lines).writeStream.queryName("low_access_people")
+        .outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
     return _trigger(writer, available_now, interval).start()
 
 
-def _latest_people(table: VersionedTable, version: Version) -> DataFrame:
-    """Places with both figures; of a place's rows, that of the latest batch counts."""
-    stored = table.read(version, "places", _STORED_PEOPLE).unionByName(table.read(version, "updated", _STORED_PEOPLE))
-    latest = F.max_by(F.struct("population", "share", "people", "as_of", "batch"), F.coalesce("batch", F.lit(-1))).alias("latest")
-    return stored.groupBy("FIPS").agg(latest).select("FIPS", "latest.*").where("people IS NOT NULL")
+def _stored_places(table: VersionedTable, version: Version) -> DataFrame:
+    """The latest lines of every place, from the table's places and the updates beside them."""
+    return _latest_of_place(table.read(version, "places", _LATEST_LINES).unionByName(table.read(version, "updated", _LATEST_LINES)))
 
 
 def read_low_access_people(spark: SparkSession, table_dir: str) -> DataFrame:
     """The places of the newest published batch that have both figures."""
     table = VersionedTable(spark, table_dir)
-    return _latest_people(table, table.newest()).drop("batch")
+    return _people(_stored_places(table, table.newest())).where("people IS NOT NULL")

@@ -138,6 +138,19 @@ def test_low_access_people_follow_both_streams(spark, landing, scratch):
     assert_rows_match(batch.collect(), streams.read_low_access_people(spark, f"{scratch}/people").collect())
 
 
+def test_low_access_people_are_kept_in_their_table_alone(spark, landing, scratch):
+    # Made-up deliveries of both families; the checkpoint holds progress, and no second copy of the places.
+    other = f"{landing}-supplement"
+    os.makedirs(other)
+    _deliver(spark, landing, "s.csv", f"{HEADER_LINE}\n1,AA,x,PCT_LACCESS_POP15,50", 0)
+    _deliver(spark, other, "p.csv", f"{HEADER_LINE}\n1,AA,x,2010_Census_Population,10", 1)
+    streams.start_low_access_people(
+        spark, landing, other, f"{scratch}/people", f"{scratch}/ckpt-people", available_now=True
+    ).awaitTermination()
+    assert [r["people"] for r in streams.read_low_access_people(spark, f"{scratch}/people").collect()] == [5.0]
+    assert os.path.isdir(f"{scratch}/ckpt-people/commits") and not os.path.exists(f"{scratch}/ckpt-people/state")
+
+
 def test_waiting_files_are_taken_together(spark, landing, scratch):
     for i in range(12):
         _deliver(spark, landing, f"d{i}.csv", f"{HEADER_LINE}\n{i},AA,Oak,PCT_LACCESS_POP15,{i}", i)
