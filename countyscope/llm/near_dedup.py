@@ -29,6 +29,10 @@ BANDS, BAND_SLOTS = 25, 5
 
 # A cluster beyond either size is compared in blocks, each pair of blocks in a task of its own.
 BLOCK_TEXTS, BLOCK_CHARS = 2048, 32_000_000
+# Smaller clusters are compared together, about so many characters at a time.
+BUNDLE_CHARS = 8_000_000
+# Bytes of text whose shingles are hashed at a time; the arrays take some thirty times as much memory.
+SLICE_BYTES = 1 << 20
 
 
 def _band_keys(rows: np.ndarray) -> np.ndarray:
@@ -41,7 +45,7 @@ def _band_keys(rows: np.ndarray) -> np.ndarray:
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text with a word: two hashes of its shingle multiset, its length and its band keys."""
     for batch in batches:
-        for part in slices_by_bytes(batch, "text"):
+        for part in slices_by_bytes(batch, "text", SLICE_BYTES):
             shingles, text_of = shingle_hashes(*word_hashes(part.column("text")))
             if not len(shingles):
                 continue
@@ -105,7 +109,7 @@ def _compare(table: pa.Table) -> pa.Table:
     side, ids = table.column("side").to_numpy(), table.column("id").to_numpy()
     bags, done = [], 0
     for batch in table.select(["text"]).to_batches():
-        for part in slices_by_bytes(batch, "text"):
+        for part in slices_by_bytes(batch, "text", SLICE_BYTES):
             owner, elements, counts = bag_counts(*shingle_hashes(*word_hashes(part.column("text"))))
             bags.append((owner + done, elements, counts))
             done += part.num_rows
@@ -143,14 +147,16 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     members = bags.select(F.explode("bands").alias("band"), "first_id")
     shared = members.groupBy("band").agg(F.min("first_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = members.join(shared, "band").where("first_id <> hub").select(F.col("first_id").alias("a"), F.col("hub").alias("b"))
-    clusters = connected_components(near.distinct(), steps).withColumnRenamed("component", "cluster")
+    # Written, as every round of the components reads its links several times.
+    near = steps.save(near.distinct(), "near")
+    clusters = connected_components(near, steps).withColumnRenamed("component", "cluster")
 
     sized = clusters.join(bags.select(F.col("first_id").alias("id"), "chars"), "id")
     blocks = sized.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("chars") / BLOCK_CHARS)).cast("int").alias("blocks")
     )
     plan = steps.save(sized.join(blocks, "cluster"), "clusters")
-    bundles = 1 + int((plan.agg(F.sum("chars")).first()[0] or 0) // BLOCK_CHARS)
+    bundles = 1 + int((plan.agg(F.sum("chars")).first()[0] or 0) // BUNDLE_CHARS)
     # Written, so that Spark knows their size: while it allows a broadcast, texts outside all clusters are not shuffled.
     tiles = steps.save(
         plan.withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))

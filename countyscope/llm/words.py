@@ -16,7 +16,7 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 # Bytes with small letters for capitals and spaces for everything in ASCII that is no letter or digit.
 _FOLD = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 32 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
-_SEGMENT = 1 << 21
+_SEGMENT = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20100).integers(1, 1 << 63, 256, dtype=np.uint64)
