@@ -20,7 +20,7 @@ from countyscope.plans.ingest import UPSERT_BUCKETS, key_bucket, parse_county_li
 from countyscope.sources.versions import Version, VersionedTable
 
 _KEY = ["FIPS", "Variable_Code"]
-# Larger buckets are put in order by several tasks, each with some of the keys.
+# A task sorts its rows in memory, so it gets about so many at most, however large the load is.
 TASK_ROWS = 500_000
 _ROW = "State string, County string, Value string"
 # ``change`` says what the row's file did to the table: NULL for rows that the load found there.
@@ -76,23 +76,24 @@ def load_deliveries(lines: DataFrame, table: VersionedTable, buckets: int = UPSE
     if files.isEmpty():
         return report
 
-    # The last line of a key in a file is picked before anything is sorted, with partial results on every task.
+    slices = -(-(known + files.agg(F.sum("lines")).first()[0]) // (buckets * TASK_ROWS))
     last = F.max_by(F.struct("State", "County", "Value"), "line_no").alias("now")
-    delivered = (
-        parse_county_lines(new).groupBy(*_KEY, "file").agg(last).where("FIPS IS NOT NULL AND Variable_Code IS NOT NULL").join(files, "file")
-    )
+    # Lines are dealt out first: the tasks that read them may hold far too many to sort.
+    dealt = parse_county_lines(new).repartition(buckets * slices, *_KEY, "file")
+    delivered = dealt.groupBy(*_KEY, "file").agg(last).where("FIPS IS NOT NULL AND Variable_Code IS NOT NULL").join(files, "file")
     rows = delivered.select(*_KEY, "now", "file", "landed_at", F.lit(True).alias("new"))
     if known:
         there = table.read(version, "rows", _ROWS, touched_buckets(delivered, buckets), below="/current=true")
         rows = rows.unionByName(there.select(*_KEY, "now", "file", "landed_at", F.lit(False).alias("new")))
-    slices = -(-(known + files.agg(F.sum("lines")).first()[0]) // (buckets * TASK_ROWS))
-    in_order = Window.partitionBy("bucket", "slice", *_KEY).orderBy("new", "landed_at", "file")
+    # Each task gets one slice of one bucket.
+    slice_of_bucket = F.pmod(F.xxhash64("Variable_Code", "FIPS"), F.lit(slices))
+    in_order = Window.partitionBy("task", *_KEY).orderBy("new", "landed_at", "file")
     before, first = F.lag("now").over(in_order), F.lag(F.lit(False), 1, True).over(in_order)
     change = F.when(first, "inserted").when(F.col("now").eqNullSafe(before), "unchanged").otherwise("changed")
     applied = (
         rows.withColumn("bucket", key_bucket(buckets))
-        .withColumn("slice", F.pmod(F.xxhash64("Variable_Code", "FIPS"), F.lit(slices)))
-        .repartition(*([buckets * slices] if slices > 1 else []), "bucket", "slice")
+        .withColumn("task", (F.col("bucket") * slices + slice_of_bucket).cast("int"))
+        .repartitionById(buckets * slices, "task")
         .select(
             *_KEY,
             "now",
