@@ -10,6 +10,8 @@ is fixed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -19,6 +21,7 @@ from countyscope.operators.aggregates import (
     approx_distinct_count_by_key,
     distinct_count_by_key,
     global_sum,
+    key_slices,
     mean_by_key,
     row_count,
     sum_count_by_key,
@@ -283,8 +286,8 @@ FROM r GROUP BY Variable_Code"""
 
 def duplicate_county_records(values: DataFrame) -> DataFrame:
     """(FIPS, code) pairs on more than one row: rows, distinct non-null values, null values."""
-    return (
-        values.where(F.col("Variable_Code").isNotNull())
+    repeated = [
+        part.where(F.col("Variable_Code").isNotNull())
         .groupBy("FIPS", "Variable_Code")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -292,7 +295,9 @@ def duplicate_county_records(values: DataFrame) -> DataFrame:
             F.count_if(F.col("Value").isNull()).alias("null_values"),
         )
         .where(F.col("rows") > 1)
-    )
+        for part in key_slices(values, "FIPS", "Variable_Code")
+    ]
+    return reduce(DataFrame.union, repeated)
 
 
 DUPLICATE_COUNTY_RECORDS_SQL = """

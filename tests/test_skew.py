@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from countyscope import catalog
+from countyscope.operators import aggregates
 from countyscope.plans import grocery, indicators
 from countyscope.sources.tables import INDICATOR_SCHEMA
 from tests.conftest import assert_rows_match, duckdb_over
@@ -44,3 +46,26 @@ def test_hot_state_and_repeated_row(spark, skewed_dir, name):
     got = job(spark, skewed_dir).collect()
     expected = duckdb_over(skewed_dir, ("county_values",)).execute(sql).fetchall()
     assert_rows_match(got, expected, ordered=ordered)
+
+
+SLICED = {
+    "duplicate_county_records": (catalog.duplicate_county_records, indicators.DUPLICATE_COUNTY_RECORDS_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(SLICED))
+def test_tasks_with_many_rows_group_them_in_parts(spark, skewed_dir, monkeypatch, name):
+    grouped = []
+
+    def key_slices(df, *keys):
+        grouped.extend(aggregates.key_slices(df, *keys))
+        return grouped
+
+    monkeypatch.setattr(aggregates, "TASK_ROWS", 2000)
+    monkeypatch.setattr(indicators, "key_slices", key_slices)
+    job, sql = SLICED[name]
+    got = job(spark, skewed_dir).collect()
+    assert_rows_match(got, duckdb_over(skewed_dir, ("county_values",)).execute(sql).fetchall())
+    # The row that repeats 4000 times is one partial result.
+    results = [part.withColumn("task", F.spark_partition_id()).distinct() for part in grouped]
+    assert len(results) > 1 and max(part.groupBy("task").count().agg(F.max("count")).first()[0] for part in results) <= 2000
