@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from countyscope import catalog
 from countyscope.operators import aggregates
-from countyscope.plans import grocery, indicators
+from countyscope.plans import grocery, indicators, ingest
 from countyscope.sources.tables import INDICATOR_SCHEMA
 from tests.conftest import assert_rows_match, duckdb_over
 
@@ -50,6 +50,7 @@ def test_hot_state_and_repeated_row(spark, skewed_dir, name):
 
 SLICED = {
     "duplicate_county_records": (catalog.duplicate_county_records, indicators.DUPLICATE_COUNTY_RECORDS_SQL),
+    "clean_county_values": (catalog.clean_county_values, ingest.CLEAN_COUNTY_VALUES_SQL),
 }
 
 
@@ -62,7 +63,8 @@ def test_tasks_with_many_rows_group_them_in_parts(spark, skewed_dir, monkeypatch
         return grouped
 
     monkeypatch.setattr(aggregates, "TASK_ROWS", 2000)
-    monkeypatch.setattr(indicators, "key_slices", key_slices)
+    for plans in (indicators, ingest):
+        monkeypatch.setattr(plans, "key_slices", key_slices)
     job, sql = SLICED[name]
     got = job(spark, skewed_dir).collect()
     assert_rows_match(got, duckdb_over(skewed_dir, ("county_values",)).execute(sql).fetchall())
